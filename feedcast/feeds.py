@@ -16,6 +16,10 @@ LOOKBACK_SECONDS = 691_200  # training history: eight days before "now"
 FORECAST_HORIZON_SECONDS = 14_400  # a forecast refers to four hours after its reading
 RETRAIN_PERIOD_SECONDS = 86_400  # the training service runs once a day
 DEFAULT_AS_OF = 1_711_929_600  # 2024-04-01T00:00:00Z, "now" of the archived snapshot
+DEFAULT_REPORT_DAY = "2024-03-31"  # reporting day of the archived snapshot
+# Default report range (epoch seconds, both bounds strict): 2024-03-15 to 2024-03-29 UTC.
+DEFAULT_RANGE_FROM = 1_710_460_800
+DEFAULT_RANGE_TO = 1_711_670_400
 
 # Reports and calendar features use the city's local time.
 LOCAL_TIME_ZONE = "Europe/Warsaw"

@@ -30,7 +30,8 @@ def round_half_up(x: Column, digits: int = 0) -> Column:
     if digits == 0:
         return F.floor(x + F.lit(0.5))
     scale = float(10 ** digits)
-    return F.floor(x * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    # floor() yields a 64-bit integer, so NaN is carried through explicitly.
+    return F.when(F.isnan(x), x).otherwise(F.floor(x * F.lit(scale) + F.lit(0.5)) / F.lit(scale))
 
 
 def local_midnight_epoch(day: dt.date, zone: str = LOCAL_TIME_ZONE) -> int:

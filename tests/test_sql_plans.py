@@ -18,7 +18,7 @@ def _cases():
         except ModuleNotFoundError:
             continue
         for attr in dir(mod):
-            if attr.endswith("_SQL") and attr.isupper():
+            if attr.endswith("_SQL") and attr.isupper() and not attr.startswith("_"):
                 job = getattr(mod, attr[: -len("_SQL")].lower(), None)
                 if callable(job):
                     out.append(pytest.param(job, getattr(mod, attr), id=attr[: -len("_SQL")].lower()))
