@@ -245,3 +245,13 @@ def retrain_feeds(spark: SparkSession, tables_dir: str, feeds=tuple(FEEDS), now:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def score_saved_model(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """Score prepared air readings with a saved band classifier; decoded labels."""
+    from feedcast.models.training import load_model, score
+    from feedcast.operators.features import air_features
+
+    features = air_features(read_table(spark, tables_dir, AIR.table))
+    scored = score(load_model(model_path), features)
+    return scored.select("name", "timestamp", "prediction")
