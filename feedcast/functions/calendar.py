@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcast.feeds import LOCAL_TIME_ZONE
-from feedcast.session import session_time_zone
 
 
 def event_time(seconds: Column) -> Column:
@@ -20,10 +19,18 @@ def event_time(seconds: Column) -> Column:
     return F.timestamp_seconds(seconds)
 
 
-def local_wall_clock(seconds: Column, session_zone: str, zone: str = LOCAL_TIME_ZONE) -> Column:
+def utc_wall_clock(seconds: Column) -> Column:
+    """UTC wall-clock time (timestamp without zone) of an epoch instant.
+
+    Plain zone-free arithmetic on the epoch, so the session time zone plays no part.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", seconds, epoch)
+
+
+def local_wall_clock(seconds: Column, zone: str = LOCAL_TIME_ZONE) -> Column:
     """Local wall-clock time (timestamp without zone) of an epoch instant."""
-    as_session_wall_clock = F.timestamp_seconds(seconds).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit(session_zone), F.lit(zone), as_session_wall_clock)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(seconds))
 
 
 def calendar_features(df: DataFrame, time_col: str = "timestamp", zone: str = LOCAL_TIME_ZONE) -> DataFrame:
@@ -31,7 +38,7 @@ def calendar_features(df: DataFrame, time_col: str = "timestamp", zone: str = LO
 
     Existing columns of those names are replaced.
     """
-    local = local_wall_clock(F.col(time_col), session_time_zone(df.sparkSession), zone)
+    local = local_wall_clock(F.col(time_col), zone=zone)
     return df.withColumns(
         {
             "event_time": event_time(F.col(time_col)),

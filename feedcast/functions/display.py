@@ -14,10 +14,9 @@ from feedcast.functions.calendar import local_wall_clock
 FORECAST_TIME_FORMAT = "yyyy/MM/dd HH:mm"
 
 
-def forecast_time(observed: Column, session_zone: str, horizon: int = FORECAST_HORIZON_SECONDS,
-                  zone: str = LOCAL_TIME_ZONE) -> Column:
+def forecast_time(observed: Column, horizon: int = FORECAST_HORIZON_SECONDS, zone: str = LOCAL_TIME_ZONE) -> Column:
     """Local time the forecast of a reading refers to, as ``yyyy/MM/dd HH:mm``."""
-    return F.date_format(local_wall_clock(observed + F.lit(horizon), session_zone, zone), FORECAST_TIME_FORMAT)
+    return F.date_format(local_wall_clock(observed + F.lit(horizon), zone), FORECAST_TIME_FORMAT)
 
 
 def as_number(text: Column) -> Column:

@@ -20,7 +20,7 @@ from feedcast.operators import lookups, stats
 from feedcast.operators.joins import sized_broadcast
 from feedcast.operators.positions import every_nth
 from feedcast.plans import sqlparts as q
-from feedcast.session import new_work_dir, session_time_zone
+from feedcast.session import new_work_dir
 from feedcast.sources.tables import read_table, time_range
 
 FROM, TO = DEFAULT_RANGE_FROM, DEFAULT_RANGE_TO
@@ -31,7 +31,7 @@ def _predictions(spark, tables_dir):
 
 
 def _forecast_time(df: DataFrame):
-    return forecast_time_of(F.col("timestamp"), session_time_zone(df.sparkSession))
+    return forecast_time_of(F.col("timestamp"))
 
 
 # --- display helpers as jobs ----------------------------------------------------------------

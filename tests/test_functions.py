@@ -23,6 +23,18 @@ def test_band_bounds(spark):
     assert reported[8].b == "Dobre" and reported[9].b == "Niebezpieczne"
 
 
+def test_calendar_ignores_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(1711843200,), (1699164000,)], "timestamp bigint")
+        rows = calendar_features(df).select("hour", "day_of_week").collect()
+        got_times = df.select(forecast_time(F.col("timestamp")).alias("f")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [tuple(r) for r in rows] == [("1", "1"), ("7", "1")]
+    assert [r.f for r in got_times] == ["2024/03/31 06:00", "2023/11/05 11:00"]
+
+
 def test_calendar_in_local_time(spark):
     df = spark.createDataFrame([(1606946341, "a"), (1606946341, "a")], "timestamp bigint, name string")
     rows = calendar_features(df).select("hour", "minute", "day_of_week").collect()
@@ -31,7 +43,7 @@ def test_calendar_in_local_time(spark):
 
 def test_forecast_time_follows_daylight_saving(spark):
     df = spark.createDataFrame([(1711828800,), (1711843200,)], "timestamp bigint")
-    got = [r.f for r in df.select(forecast_time(F.col("timestamp"), "UTC").alias("f")).collect()]
+    got = [r.f for r in df.select(forecast_time(F.col("timestamp")).alias("f")).collect()]
     assert got == ["2024/03/31 01:00", "2024/03/31 06:00"]
 
 
