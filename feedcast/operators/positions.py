@@ -115,13 +115,17 @@ def payload_type(df: DataFrame):
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
 
 
-def every_nth(df: DataFrame, partition_cols, order_cols, seconds: Column, n: int,
+def every_nth(df: DataFrame, partition_cols, order_cols, seconds: Column, n,
               position_col: str = "position", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Rows at positions 0, n, 2n, ... of each group, with their position."""
+    """Rows at positions 0, n, 2n, ... of each group, with their position.
+
+    ``n`` is a number or a column expression of the group columns (a step per group).
+    """
     positioned = ordered_positions(df, partition_cols, order_cols, seconds, bucket_seconds)
+    step = (n if isinstance(n, Column) else F.lit(n)).cast("long")
     start, copies = F.col("_start"), F.col("_copies")
-    first = F.ceil(start / F.lit(n)).cast("long") * F.lit(n)
+    first = F.ceil(start / step).cast("long") * step
     last_pos = start + copies - 1
     kept = positioned.where(first <= last_pos)
-    kept = kept.withColumn(position_col, F.explode(F.sequence(first, last_pos, F.lit(n).cast("long"))))
+    kept = kept.withColumn(position_col, F.explode(F.sequence(first, last_pos, step)))
     return kept.drop(*[c for c in _HELPERS if c in kept.columns])

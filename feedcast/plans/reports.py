@@ -81,7 +81,7 @@ FROM air_readings WHERE "timestamp" > 1711234800 AND "timestamp" < 1711753200
 """
 
 
-def _thin(df: DataFrame, partition_cols, n: int) -> DataFrame:
+def _thin(df: DataFrame, partition_cols, n) -> DataFrame:
     order = [F.col("timestamp").asc(), F.col("model_path").asc(), F.col("prediction").asc_nulls_first()]
     return every_nth(df, partition_cols, order, F.col("timestamp"), n)
 
@@ -89,11 +89,10 @@ def _thin(df: DataFrame, partition_cols, n: int) -> DataFrame:
 def every_nth_forecast(spark: SparkSession, tables_dir: str, n: int = THIN_EVERY) -> DataFrame:
     """Forecasts thinned per entity: every ``n``-th for bikes and queues, all for air."""
     cols = ["source_name", "individual", "timestamp", "prediction", "model_path"]
-    preds = _predictions(spark, tables_dir).select(*cols)
-    air = _thin(preds.where(F.col("source_name") == AIR.name), ["source_name", "individual"], 1)
-    minute = _thin(preds.where(F.col("source_name").isin(BIKES.name, QUEUES.name)),
-                   ["source_name", "individual"], n)
-    out = air.unionByName(minute)
+    preds = _predictions(spark, tables_dir).select(*cols).where(
+        F.col("source_name").isin(AIR.name, BIKES.name, QUEUES.name))
+    step = F.when(F.col("source_name") == F.lit(AIR.name), F.lit(1)).otherwise(F.lit(n))
+    out = _thin(preds, ["source_name", "individual"], step)
     return out.select("source_name", "individual", F.col("position").cast("int").alias("position"),
                       "timestamp", "prediction", "model_path")
 
