@@ -143,6 +143,14 @@ def json_record_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("json"))
 
 
+JSON_RECORD_EXPORT_SQL = """
+SELECT CAST(to_json(struct_pack(prediction := prediction, individual := individual, source_name := source_name,
+                                "timestamp" := "timestamp", target_column := target_column,
+                                model_path := model_path)) AS VARCHAR) AS json
+FROM predictions
+"""
+
+
 # --- lists ---------------------------------------------------------------------------------
 
 def list_air_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
