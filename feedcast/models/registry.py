@@ -7,6 +7,8 @@ classifiers, RMSE for regressors).
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,10 @@ REGISTRY_SCHEMA = T.StructType(
 HIGHER_IS_BETTER = tuple(f.model_name for f in FEEDS.values() if f.best_mode == "max")
 
 
+# Appends to one registry folder from concurrent training threads are serialised.
+_APPEND_LOCK = threading.Lock()
+
+
 class NoUsableRun(LookupError):
     """Raised when a model name has no run with a usable metric."""
 
@@ -55,7 +61,8 @@ def register_run(spark: SparkSession, path: str, model_name: str, target: str, f
           None if stat is None else float(stat))],
         REGISTRY_SCHEMA,
     )
-    row.write.mode("append").parquet(path)
+    with _APPEND_LOCK:
+        row.write.mode("append").parquet(path)
     return row
 
 

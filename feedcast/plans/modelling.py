@@ -3,6 +3,8 @@ training and the retraining service pass."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -237,12 +239,27 @@ def retrain_feeds(spark: SparkSession, tables_dir: str, feeds=tuple(FEEDS), now:
                   model_root: str | None = None, registry_path: str | None = None,
                   seed: int = training.DEFAULT_SEED) -> DataFrame:
     """One pass of the training service: retrain each chosen feed and return the
-    registered runs, one per feed."""
+    registered runs, one per feed.
+
+    Feeds train concurrently (independent Spark jobs share the executors);
+    registry appends are serialised. A feed that fails registers nothing and,
+    after the other feeds finish, its error is raised.
+    """
     root = _model_root(spark, model_root)
     reg = working_registry(spark, tables_dir, registry_path)
-    rows = [_retrain(spark, tables_dir, FEEDS[f], now, root, reg, seed) for f in feeds]
-    out = rows[0]
-    for r in rows[1:]:
+    chosen = [FEEDS[f] for f in feeds]
+    with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
+        futures = [pool.submit(_retrain, spark, tables_dir, spec, now, root, reg, seed) for spec in chosen]
+        results, errors = [], []
+        for spec, fut in zip(chosen, futures):
+            try:
+                results.append(fut.result())
+            except Exception as exc:
+                errors.append((spec.name, exc))
+    if errors:
+        raise errors[0][1]
+    out = results[0]
+    for r in results[1:]:
         out = out.unionByName(r)
     return out
 
