@@ -425,3 +425,114 @@ SELECT target,
        CASE WHEN target = 'pm25' THEN 'classifier' ELSE 'regressor' END AS kind
 FROM ({MODEL_RUNS_RANGE_SQL}) GROUP BY target
 """
+
+
+# --- forecast error ------------------------------------------------------------------------
+
+MATCH_TOLERANCE_SECONDS = 600
+
+
+def forecast_error(spark: SparkSession, tables_dir: str, tolerance: int = MATCH_TOLERANCE_SECONDS) -> DataFrame:
+    """How far numeric forecasts were from what was then observed, per entity.
+
+    A bike or queue forecast made at ``timestamp`` refers to ``timestamp`` +
+    14,400 s; its actual value is the entity's latest non-null reading at most
+    ``tolerance`` seconds before that time. Per source and entity: forecasts with
+    a numeric value (copies count), forecasts with an actual value, and the mean
+    absolute and root mean squared error over those (null when none matched).
+    """
+    from feedcast.operators.asof import asof_latest
+
+    numeric = [BIKES, QUEUES]
+    preds = _predictions(spark, tables_dir).where(F.col("source_name").isin([f.name for f in numeric]))
+    preds = preds.select(
+        "source_name", "individual",
+        (F.col("timestamp") + F.lit(FORECAST_HORIZON_SECONDS)).alias("_t"),
+        as_number(F.col("prediction")).alias("_v"),
+    ).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    distinct = preds.groupBy("source_name", "individual", "_t", "_v").agg(F.count(F.lit(1)).alias("_copies"))
+    readings = None
+    for spec in numeric:
+        r = read_table(spark, tables_dir, spec.table).select(
+            F.lit(spec.name).alias("source_name"), F.col(spec.key).cast("string").alias("individual"),
+            F.col("timestamp").alias("_rt"), F.col(spec.measure).cast("double").alias("_a"),
+        ).where(F.col("_a").isNotNull())
+        readings = r if readings is None else readings.unionByName(r)
+    matched = asof_latest(distinct, readings, ["source_name", "individual"], "_t", "_rt", "_a", tolerance, "_actual")
+    err = F.col("_v") - F.col("_actual")
+    hit = F.col("_actual").isNotNull()
+    n_hit = F.sum(F.when(hit, F.col("_copies")).otherwise(F.lit(0)))
+    agg = matched.groupBy("source_name", "individual").agg(
+        F.sum("_copies").cast("long").alias("forecasts"),
+        n_hit.cast("long").alias("matched"),
+        F.sum(F.when(hit, F.abs(err) * F.col("_copies"))).alias("_abs"),
+        F.sum(F.when(hit, err * err * F.col("_copies"))).alias("_sq"),
+    )
+    return agg.select(
+        "source_name", "individual", "forecasts", "matched",
+        F.when(F.col("matched") > 0, F.col("_abs") / F.col("matched")).alias("mae"),
+        F.when(F.col("matched") > 0, F.sqrt(F.col("_sq") / F.col("matched"))).alias("rmse"),
+    )
+
+
+FORECAST_ERROR_SQL = f"""
+WITH p AS (SELECT source_name, individual, "timestamp" + {FORECAST_HORIZON_SECONDS} AS t,
+                  TRY_CAST(trim(prediction) AS DOUBLE) AS v
+           FROM predictions WHERE source_name IN ('bikes', 'queues')),
+p2 AS (SELECT * FROM p WHERE v IS NOT NULL AND NOT isnan(v)),
+r AS (SELECT DISTINCT 'bikes' AS source_name, CAST(station_id AS VARCHAR) AS individual, "timestamp" AS rt,
+             CAST(num_bikes_available AS DOUBLE) AS a FROM bike_readings WHERE num_bikes_available IS NOT NULL
+      UNION ALL
+      SELECT DISTINCT 'queues', CAST(group_id AS VARCHAR), "timestamp", CAST(queue_length AS DOUBLE)
+      FROM queue_readings WHERE queue_length IS NOT NULL),
+m AS (SELECT p2.source_name, p2.individual, p2.v,
+             CASE WHEN r.rt >= p2.t - {MATCH_TOLERANCE_SECONDS} THEN r.a END AS a
+      FROM p2 ASOF LEFT JOIN r ON p2.source_name = r.source_name AND p2.individual = r.individual AND p2.t >= r.rt)
+SELECT source_name, individual, CAST(count(*) AS BIGINT) AS forecasts, CAST(count(a) AS BIGINT) AS matched,
+       avg(abs(v - a)) AS mae, sqrt(avg((v - a) * (v - a))) AS rmse
+FROM m GROUP BY source_name, individual
+"""
+
+
+def band_forecast_accuracy(spark: SparkSession, tables_dir: str, tolerance: int = AIR.cadence_seconds) -> DataFrame:
+    """How often air-band forecasts named the band then observed, per station.
+
+    The actual band of a forecast made at ``timestamp`` is the band of the
+    station's latest reading with a usable PM2.5 (not null, not NaN) at most
+    ``tolerance`` seconds before ``timestamp`` + 14,400 s. Per station: band
+    forecasts (copies count), forecasts with an actual band, hits, and
+    accuracy = hits / matched (null when none matched).
+    """
+    from feedcast.operators.asof import asof_latest
+
+    preds = _predictions(spark, tables_dir).where(
+        (F.col("source_name") == F.lit(AIR.name)) & F.col("prediction").isNotNull())
+    distinct = preds.groupBy(
+        "individual", (F.col("timestamp") + F.lit(FORECAST_HORIZON_SECONDS)).alias("_t"), "prediction"
+    ).agg(F.count(F.lit(1)).alias("_copies"))
+    readings = read_table(spark, tables_dir, AIR.table).where(F.col("pm25").isNotNull() & ~F.isnan("pm25"))
+    readings = readings.select(F.col("name").alias("individual"), F.col("timestamp").alias("_rt"),
+                               pm25_band(F.col("pm25")).alias("_band"))
+    matched = asof_latest(distinct, readings, ["individual"], "_t", "_rt", "_band", tolerance, "_actual")
+    hit = F.col("_actual").isNotNull()
+    agg = matched.groupBy("individual").agg(
+        F.sum("_copies").cast("long").alias("forecasts"),
+        F.sum(F.when(hit, F.col("_copies")).otherwise(F.lit(0))).cast("long").alias("matched"),
+        F.sum(F.when(hit & (F.col("_actual") == F.col("prediction")), F.col("_copies")).otherwise(F.lit(0)))
+        .cast("long").alias("hits"),
+    )
+    return agg.withColumn("accuracy", F.when(F.col("matched") > 0, F.col("hits") / F.col("matched")))
+
+
+BAND_FORECAST_ACCURACY_SQL = f"""
+WITH p AS (SELECT individual, "timestamp" + {FORECAST_HORIZON_SECONDS} AS t, prediction
+           FROM predictions WHERE source_name = 'air' AND prediction IS NOT NULL),
+r AS (SELECT DISTINCT name AS individual, "timestamp" AS rt, {q.band()} AS band
+      FROM air_readings WHERE pm25 IS NOT NULL AND NOT isnan(pm25)),
+m AS (SELECT p.individual, p.prediction, CASE WHEN r.rt >= p.t - 3600 THEN r.band END AS band
+      FROM p ASOF LEFT JOIN r ON p.individual = r.individual AND p.t >= r.rt)
+SELECT individual, CAST(count(*) AS BIGINT) AS forecasts, CAST(count(band) AS BIGINT) AS matched,
+       CAST(count(*) FILTER (WHERE band = prediction) AS BIGINT) AS hits,
+       CASE WHEN count(band) > 0 THEN (count(*) FILTER (WHERE band = prediction)) / count(band) END AS accuracy
+FROM m GROUP BY individual
+"""

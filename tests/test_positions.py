@@ -59,3 +59,22 @@ def test_group_with_fewer_rows_than_offset_gets_no_label(spark):
     df = spark.createDataFrame([("x", t, t) for t in range(5)], "k string, t bigint, v bigint")
     got = positions.lead_by_rows(df, ["k"], [F.col("t")], F.col("t"), "v", 5, "target")
     assert all(r.target is None for r in got.collect())
+
+
+def test_asof_latest_matches_brute_force(spark):
+    from feedcast.operators.asof import asof_latest
+
+    rnd = random.Random(3)
+    right = [(k, t, float(rnd.randint(0, 9))) for k in ("hot", "a") for t in sorted(rnd.sample(range(0, 5000), 300 if k == "hot" else 20))]
+    right += right[:10]  # copies of readings
+    left = [(k, t) for k in ("hot", "a", "none") for t in rnd.sample(range(0, 5200), 60)]
+    left += [("a", right[-11][1]), ("a", right[-11][1] + 100)]  # exactly on a reading / on the tolerance edge
+    tol = 100
+    got = asof_latest(spark.createDataFrame(left, "k string, t bigint").dropDuplicates(),
+                      spark.createDataFrame(right, "k string, rt bigint, v double"),
+                      ["k"], "t", "rt", "v", tol, "actual")
+    want = set()
+    for k, t in set(left):
+        cands = [(rt, v) for kk, rt, v in right if kk == k and t - tol <= rt <= t]
+        want.add((k, t, max(cands)[1] if cands else None))
+    assert {tuple(r) for r in got.collect()} == want
