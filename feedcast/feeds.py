@@ -4,7 +4,7 @@ Every feed-specific fact lives in one frozen :class:`FeedSpec`, so that a new
 feed is a new spec rather than new code: where its messages arrive, how the
 wire fields map to typed columns, which column is the entity key and which is
 the measure, how many readings ahead the training label lies, and how the
-trained model is judged.
+trained model is evaluated.
 """
 
 from __future__ import annotations

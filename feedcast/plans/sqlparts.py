@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect)."""
+"""Shared fragments of the expected-result SQL (DuckDB dialect)."""
 
 LOCAL = "(to_timestamp({t}) AT TIME ZONE 'Europe/Warsaw')"
 

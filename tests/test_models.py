@@ -25,6 +25,7 @@ def test_scale_without_centring(spark):
 
 
 def test_best_model_rules(spark):
+    # Registry rows made up for the test: ties, a NaN metric, a copy, a null metric.
     runs = spark.createDataFrame(
         [("rf_bikes", 1, "t", 1.0, "/m/a", 2.0), ("rf_bikes", 2, "t", 1.0, "/m/b", 2.0),
          ("rf_bikes", 3, "t", 1.0, "/m/c", float("nan")), ("rf_air", 1, "p", 1.0, "/m/d", 0.5),

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the rows of that SQL."""
+"""Every job that has expected-result SQL returns exactly the rows of that SQL."""
 
 import importlib
 
