@@ -115,10 +115,6 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     return out
 
 
-def scored_columns(scored: DataFrame, keep: list[str]) -> DataFrame:
-    return scored.select(*keep, "prediction")
-
-
 def train_and_register(spark: SparkSession, spec: FeedSpec, data: DataFrame, model_root: str, registry_path: str,
                        estimator=None, seed: int = DEFAULT_SEED) -> tuple[TrainedModel, DataFrame]:
     """Train on a feed's training set, save a new model version and register the run.

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedcast.operators.joins import null_safe_on
 
@@ -77,6 +78,10 @@ def explode_positions(positioned: DataFrame, out_col: str = "_pos") -> DataFrame
     return rows.drop("_piece", *[c for c in _HELPERS if c in rows.columns])
 
 
+def _nullable_row_type(df: DataFrame) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+
+
 def lead_by_rows(df: DataFrame, partition_cols, order_cols, seconds: Column, value_col: str, n: int,
                  out_col: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add ``out_col`` = ``value_col`` of the row ``n`` positions later in its group.
@@ -97,7 +102,7 @@ def lead_by_rows(df: DataFrame, partition_cols, order_cols, seconds: Column, val
             F.array(
                 F.struct(F.col("_pos").alias("_at"), payload.alias("_row"),
                          F.lit(None).cast(value_type).alias("_ahead")),
-                F.struct((F.col("_pos") - F.lit(n)).alias("_at"), F.lit(None).cast(payload_type(df)).alias("_row"),
+                F.struct((F.col("_pos") - F.lit(n)).alias("_at"), F.lit(None).cast(_nullable_row_type(df)).alias("_row"),
                          F.col(value_col).alias("_ahead")),
             )
         ).alias("_r"),
@@ -110,11 +115,6 @@ def lead_by_rows(df: DataFrame, partition_cols, order_cols, seconds: Column, val
     return paired.where(F.col("_row").isNotNull()).select("_row.*", out_col)
 
 
-def payload_type(df: DataFrame):
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
-
-
 def every_nth(df: DataFrame, partition_cols, order_cols, seconds: Column, n,
               position_col: str = "position", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Rows at positions 0, n, 2n, ... of each group, with their position.

@@ -8,7 +8,6 @@ it, so that a lost executor never loses state that lives on one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,10 +44,6 @@ def local_session(app_name: str = "feedcast", cores: int | str = "*", shuffle_pa
     return builder.getOrCreate()
 
 
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", "UTC") or "UTC"
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -76,13 +71,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/feedcast/{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to Python file APIs."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(os.path.dirname(p) or ".", exist_ok=True)

@@ -52,3 +52,16 @@ def run_training_service(spark: SparkSession, tables_dir: str, registry_path: st
         if passes is not None and done >= passes:
             break
         time.sleep(max(0.0, period_seconds - (time.time() - started)))
+
+
+def start_scoring_service(spark: SparkSession, source_path: str | None, registry_path: str, sink: str,
+                          checkpoint: str, feeds=tuple(FEEDS), processing_time: str = "1 minute",
+                          fmt: str = "parquet", options: dict | None = None):
+    """Start the scoring query as a long-running service and return it.
+
+    Each feed is scored with its best registered model as of the start; stop the
+    query and start it again on the same checkpoint to switch to newer models.
+    """
+    paths = best_models(spark, registry_path, feeds)
+    records = score_all_feeds(message_stream(spark, source_path, fmt, options), paths)
+    return append_stream(records, sink, checkpoint, processing_time=processing_time)
