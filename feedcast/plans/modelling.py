@@ -4,6 +4,7 @@ training and the retraining service pass."""
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -190,7 +191,8 @@ def train_level_regressor(spark: SparkSession, tables_dir: str, now: int = DEFAU
     return trained.held_out.select("station_id", "timestamp", "target", "prediction")
 
 
-CUSTOM_BIKES = FeedSpec(**{**BIKES.__dict__, "model_name": "gbt_bikes"})
+# The bike feed trained with a caller-supplied estimator registers under its own name.
+CUSTOM_BIKES = replace(BIKES, model_name="gbt_bikes")
 
 
 def train_custom_estimator(spark: SparkSession, tables_dir: str, estimator=None, now: int = DEFAULT_AS_OF,
