@@ -60,9 +60,8 @@ def ordered_positions(df: DataFrame, partition_cols, order_cols, seconds: Column
     )
     pairs = [(c, f"_o_{c}") for c in partition_cols] + [("_bucket", "_o_bucket")]
     joined = numbered.join(offsets, null_safe_on(numbered, offsets, pairs), "inner")
-    # _n stays in the output so that both branches share the numbered exchange.
     return joined.select(
-        *df.columns, "_copies", "_n", (F.col("_offset") + F.col("_before")).cast("long").alias("_start")
+        *df.columns, "_copies", (F.col("_offset") + F.col("_before")).cast("long").alias("_start")
     )
 
 
