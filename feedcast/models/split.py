@@ -22,3 +22,13 @@ def split_draw(df: DataFrame, seed: int) -> Column:
 def hash_split(df: DataFrame, seed: int = 42, train_share: float = 0.7, col: str = "split") -> DataFrame:
     """Add ``col`` = 'train' (chance ``train_share``) or 'test'."""
     return df.withColumn(col, F.when(split_draw(df, seed) < F.lit(train_share), F.lit("train")).otherwise(F.lit("test")))
+
+
+def time_split(df: DataFrame, holdout_from: int, time_col: str = "timestamp", col: str = "split") -> DataFrame:
+    """Add ``col`` = 'test' for rows at or after ``holdout_from`` (epoch seconds), else 'train'.
+
+    Unlike the hash split, neighbouring readings never land on both sides, so
+    the held-out metric is not flattered by near-duplicates.
+    """
+    held_out = F.col(time_col) >= F.lit(int(holdout_from))
+    return df.withColumn(col, F.when(held_out, F.lit("test")).otherwise(F.lit("train")))

@@ -24,7 +24,7 @@ from feedcast.feeds import FeedSpec
 from feedcast.models import evaluation
 from feedcast.models.encoding import feature_roles, feature_stages
 from feedcast.models.registry import register_run
-from feedcast.models.split import hash_split
+from feedcast.models.split import hash_split, time_split
 from feedcast.session import checkpoint_root
 
 LABEL = "target"
@@ -63,13 +63,21 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 
 def train(data: DataFrame, task: str, estimator=None, seed: int = DEFAULT_SEED, train_share: float = 0.7,
-          exclude=(), feed_name: str = "data") -> TrainedModel:
-    """Fit features and an estimator on the training side of a seeded split and
-    evaluate on the held-out side (accuracy for classes, RMSE for numbers)."""
+          exclude=(), feed_name: str = "data", holdout_from: int | None = None) -> TrainedModel:
+    """Fit features and an estimator on the training side of a split and
+    evaluate on the held-out side (accuracy for classes, RMSE for numbers).
+
+    The split is a seeded hash of row values, or, with ``holdout_from``, a time
+    cutoff: rows at or after it are held out.
+    """
     if task not in ("classify", "regress"):
         raise ValueError(f"unknown task {task!r}")
     t0 = time.time()
-    tagged = _materialise(hash_split(data, seed, train_share, col="_split"))
+    if holdout_from is None:
+        tagged = hash_split(data, seed, train_share, col="_split")
+    else:
+        tagged = time_split(data, holdout_from, col="_split")
+    tagged = _materialise(tagged)
     train_side = tagged.where(F.col("_split") == "train").drop("_split")
     test_side = tagged.where(F.col("_split") == "test").drop("_split")
     if train_side.isEmpty():

@@ -84,3 +84,12 @@ def test_feed_stats_table_replaces_same_module_and_day(spark, sf001):
     assert after.count() == n_rows
     row = after.where((F.col("module") == "air") & (F.col("timestamp0") == day)).collect()
     assert [tuple(r) for r in row] == [("air", day, 1, 2, 3.0)]
+
+
+def test_time_cutoff_holds_out_the_latest_rows(spark, sf001):
+    data = modelling._bike_set(spark, sf001)
+    cutoff = 1711850000
+    trained = training.train(data, "regress", holdout_from=cutoff, feed_name="bikes")
+    held = trained.held_out.select("timestamp").collect()
+    assert held and all(r.timestamp >= cutoff for r in held)
+    assert len(held) == data.where(F.col("timestamp") >= cutoff).count()
