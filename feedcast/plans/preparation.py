@@ -104,16 +104,25 @@ def queue_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 QUEUE_FEATURES_SQL = q.queue_features()
 
 
-def ordered_preview(spark: SparkSession, tables_dir: str, n: int = 300) -> DataFrame:
-    """The first ``n`` prepared bike rows by station (as text) and time.
+PREVIEW_ROWS = {AIR.name: 200, BIKES.name: 300, QUEUES.name: 300}
+
+
+def ordered_preview(spark: SparkSession, tables_dir: str, feed: str = BIKES.name, n: int | None = None) -> DataFrame:
+    """The first rows of a feed's prepared features by entity and time.
 
     A top-k: each partition keeps its best ``n`` rows, so only ``n`` rows per
-    partition ever reach the final merge; positions are numbered on those.
+    partition ever reach the final merge; positions are numbered on those. The
+    default size is 200 rows for air and 300 for the minute feeds.
     """
-    features = feat.bike_features(read_table(spark, tables_dir, BIKES.table))
-    top = features.orderBy("station_id", "timestamp").limit(n)
-    ranked = top.withColumn("position", F.row_number().over(Window.orderBy("station_id", "timestamp")))
-    return ranked.select("position", *feat.BIKE_FEATURE_COLUMNS)
+    if feed not in PREVIEW_ROWS:
+        raise ValueError(f"unknown feed {feed!r}")
+    n = PREVIEW_ROWS[feed] if n is None else n
+    spec = {AIR.name: AIR, BIKES.name: BIKES, QUEUES.name: QUEUES}[feed]
+    features = feat.feed_features(feed, read_table(spark, tables_dir, spec.table))
+    order = [spec.key, "window_start" if feed == QUEUES.name else "timestamp"]
+    top = features.orderBy(*order).limit(n)
+    ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select("position", *features.columns)
 
 
 ORDERED_PREVIEW_SQL = f"""
