@@ -93,3 +93,14 @@ def test_time_cutoff_holds_out_the_latest_rows(spark, sf001):
     held = trained.held_out.select("timestamp").collect()
     assert held and all(r.timestamp >= cutoff for r in held)
     assert len(held) == data.where(F.col("timestamp") >= cutoff).count()
+
+
+def test_expected_entities_count_silent_stations(spark):
+    from feedcast.feeds import AIR
+
+    # Two made-up hourly readings of one station on one day.
+    readings = spark.createDataFrame([("a", 0, 10.0), ("a", 3600, 20.0)], "name string, timestamp bigint, pm25 float")
+    seen = stats.daily_feed_stats(readings, AIR).first()
+    listed = stats.daily_feed_stats(readings, AIR, expected_entities=3).first()
+    assert (seen.number_of_records, seen.diff, seen.mean_target) == (2, 22, 15.0)
+    assert listed.diff == 3 * 24 - 2
