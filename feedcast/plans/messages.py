@@ -44,9 +44,15 @@ def decode_air_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_feed(spark, tables_dir, AIR)
 
 
+# Decoded bike messages list each duplicate count beside its twin.
+BIKE_DECODED_ORDER = ("partition", "offset", "station_id", "timestamp", "num_bikes_available", "numbikesavailable",
+                      "mechanical", "ebike", "num_docks_available", "numdocksavailable", "station_code",
+                      "is_installed", "is_renting", "is_returning")
+
+
 def decode_bike_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bike-station messages decoded into typed readings."""
-    return decode_feed(spark, tables_dir, BIKES)
+    return decode_feed(spark, tables_dir, BIKES).select(*BIKE_DECODED_ORDER)
 
 
 def decode_queue_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,5 +82,7 @@ SELECT "partition", "offset", {cols} FROM j
 
 
 DECODE_AIR_MESSAGES_SQL = _decode_sql(AIR)
-DECODE_BIKE_MESSAGES_SQL = _decode_sql(BIKES)
+DECODE_BIKE_MESSAGES_SQL = (
+    f"SELECT {', '.join(f'"{c}"' for c in BIKE_DECODED_ORDER)} FROM ({_decode_sql(BIKES)})"
+)
 DECODE_QUEUE_MESSAGES_SQL = _decode_sql(QUEUES)
