@@ -9,8 +9,14 @@ trained model is evaluated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from feedcast.functions.bands import pm25_band
+
 # Time constants of the forecasting service (seconds).
 LOOKBACK_SECONDS = 691_200  # training history: eight days before "now"
 FORECAST_HORIZON_SECONDS = 14_400  # a forecast refers to four hours after its reading
@@ -57,10 +63,22 @@ class FeedSpec:
     task: str  # "classify" or "regress"
     best_mode: str  # "max" (accuracy) or "min" (RMSE)
     wire_fields: tuple[WireField, ...]
+    # Feature preparation, in this order: drop raw columns, add calendar parts,
+    # add derived columns, make columns categorical, then handle nulls.
     feature_drops: tuple[str, ...] = ()
+    calendar_parts: tuple[str, ...] = ("hour", "minute", "day_of_week")
+    derived: tuple[tuple[str, Callable[[], Column]], ...] = field(default=(), compare=False, hash=False)
     categorical: tuple[str, ...] = ()
+    # "keep": nulls stay in the features (rows are dropped once labelled);
+    # "drop": incomplete rows are dropped (after smoothing, if the feed is smoothed).
+    null_policy: str = "drop"
     smoothing: bool = False
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
+    # Column whose later value is the training label (default: the measure).
+    label_source: str | None = None
+
+    @property
+    def label_column(self) -> str:
+        return self.label_source or self.measure
 
     @property
     def columns(self) -> list[str]:
@@ -108,7 +126,11 @@ AIR = FeedSpec(
         tz tz string
         """
     ),
-    feature_drops=("tz", "minute", "event_time"),
+    feature_drops=("tz",),
+    calendar_parts=("hour", "day_of_week"),
+    derived=(("band", lambda: pm25_band(F.col("pm25"))),),
+    null_policy="keep",
+    label_source="band",
 )
 
 BIKES = FeedSpec(
@@ -178,6 +200,14 @@ QUEUES = FeedSpec(
 FEEDS: dict[str, FeedSpec] = {f.name: f for f in (AIR, BIKES, QUEUES)}
 
 
+def register_feed(spec: FeedSpec) -> FeedSpec:
+    """Make a new feed known to the jobs that take feed names (archive, scoring, statistics)."""
+    if spec.name in FEEDS and FEEDS[spec.name] != spec:
+        raise ValueError(f"a different feed named {spec.name!r} is already registered")
+    FEEDS[spec.name] = spec
+    return spec
+
+
 def feed(name: str) -> FeedSpec:
     try:
         return FEEDS[name]

@@ -1,9 +1,12 @@
-"""Feature preparation per feed, shared by training, batch scoring and streams.
+"""Feature preparation, driven by a feed's spec and shared by training, batch
+scoring and streams.
 
-Each function maps readings with the archive's columns to the feed's feature
-table. The order of steps follows each feed's null policy: bike readings lose
-incomplete rows before anything else, queue windows after smoothing, and air
-rows keep their nulls until the label is attached.
+``prepare`` maps readings with the archive's columns to the feed's feature
+table: drop raw columns that are not features, add the local calendar parts,
+add derived columns (the current air band), make id-like columns categorical,
+smooth with sliding windows if the feed is smoothed, and drop incomplete rows
+unless the feed keeps its nulls until labelling. A new feed needs a new spec,
+not new code.
 """
 
 from __future__ import annotations
@@ -11,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedcast.feeds import AIR, BIKES, QUEUES, SLIDE_SECONDS, WINDOW_SECONDS
-from feedcast.functions.bands import pm25_band
+from feedcast.feeds import AIR, BIKES, FEEDS, QUEUES, SLIDE_SECONDS, WINDOW_SECONDS, FeedSpec
 from feedcast.functions.calendar import calendar_features
 from feedcast.operators.cleaning import drop_columns, drop_incomplete_rows
 from feedcast.operators.smoothing import sliding_average
 
+CALENDAR_PARTS = ("hour", "minute", "day_of_week")
 AIR_MEASURES = ("co", "h", "lat", "long", "no2", "o3", "p", "pm10", "pm25", "so2", "t", "w")
 AIR_FEATURE_COLUMNS = ("name", "timestamp", *AIR_MEASURES, "hour", "day_of_week", "band")
 BIKE_FEATURE_COLUMNS = ("station_id", "timestamp", "num_bikes_available", "mechanical", "ebike",
@@ -27,46 +30,54 @@ QUEUE_FEATURE_COLUMNS = ("group_id", "window_start", "window_end", "queue_length
                          "day_of_week", "first_queue_length")
 
 
-def air_features(readings: DataFrame) -> DataFrame:
-    """Calendar categories and the current band; nulls are kept, no smoothing."""
-    df = calendar_features(readings)
-    df = df.withColumn("band", pm25_band(F.col(AIR.measure)))
-    df = drop_columns(df, AIR.feature_drops)
-    return df.select(*AIR_FEATURE_COLUMNS)
-
-
 def mark_categorical(df: DataFrame, columns) -> DataFrame:
     """Cast columns to text so that models treat them as categories."""
     return df.withColumns({c: F.col(c).cast("string") for c in columns})
 
 
+def prepare(readings: DataFrame, spec: FeedSpec, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
+            lateness: int | None = None) -> DataFrame:
+    """The feed's feature table from its readings (batch or stream).
+
+    Only the feed's archive columns are used; other columns (partition
+    columns of an archive, message positions) are ignored.
+    """
+    df = drop_columns(readings.select(*spec.columns), spec.feature_drops)
+    df = calendar_features(df).drop("event_time", *[p for p in CALENDAR_PARTS if p not in spec.calendar_parts])
+    for name, make in spec.derived:
+        df = df.withColumn(name, make())
+    df = mark_categorical(df, spec.categorical)
+    if spec.smoothing:
+        carry = [c for c in df.columns if c not in (spec.key, spec.measure, "timestamp")]
+        smoothed = sliding_average(df, spec.key, spec.measure, "timestamp", carry=carry,
+                                   size=size, slide=slide, lateness=lateness)
+        df = smoothed.select(spec.key, "window_start", "window_end", spec.measure, "timestamp", *carry,
+                             f"first_{spec.measure}")
+    if spec.null_policy == "drop":
+        df = drop_incomplete_rows(df)
+    return df
+
+
+def air_features(readings: DataFrame) -> DataFrame:
+    """Calendar categories and the current band; nulls are kept, no smoothing."""
+    return prepare(readings, AIR)
+
+
 def bike_features(readings: DataFrame) -> DataFrame:
     """Drop duplicate counts, make the id and flags categorical, add calendar
     categories, then drop incomplete rows."""
-    df = calendar_features(readings)
-    df = drop_columns(df, BIKES.feature_drops)
-    df = mark_categorical(df, BIKES.categorical)
-    df = drop_incomplete_rows(df)
-    return df.select(*BIKE_FEATURE_COLUMNS)
+    return prepare(readings, BIKES)
 
 
 def queue_features(readings: DataFrame, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
                    lateness: int | None = None) -> DataFrame:
     """Drop bookkeeping columns, add calendar categories, smooth with sliding
     windows, then drop windows with any null."""
-    df = drop_columns(readings, QUEUES.feature_drops)
-    df = calendar_features(df)
-    carry = ("open_counters", "group_name", "group_letter", "hour", "minute", "day_of_week")
-    smoothed = sliding_average(df, QUEUES.key, QUEUES.measure, "timestamp", carry=carry,
-                               size=size, slide=slide, lateness=lateness)
-    return drop_incomplete_rows(smoothed.select(*QUEUE_FEATURE_COLUMNS))
-
-
-def feed_features(spec_name: str, readings: DataFrame, **kwargs) -> DataFrame:
-    if spec_name == AIR.name:
-        return air_features(readings)
-    if spec_name == BIKES.name:
-        return bike_features(readings)
-    if spec_name == QUEUES.name:
-        return queue_features(readings, **kwargs)
-    raise ValueError(f"unknown feed {spec_name!r}")
+    return prepare(readings, QUEUES, size, slide, lateness)
+
+
+def feed_features(feed: str | FeedSpec, readings: DataFrame, **kwargs) -> DataFrame:
+    spec = feed if isinstance(feed, FeedSpec) else FEEDS.get(feed)
+    if spec is None:
+        raise ValueError(f"unknown feed {feed!r}")
+    return prepare(readings, spec, **kwargs)

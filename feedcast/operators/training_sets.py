@@ -1,8 +1,9 @@
 """Look-ahead training sets: recent features labelled with a later value.
 
-The label of a row is a value a fixed number of readings later for the same
-entity (rows, not seconds: a gap in the feed lengthens the real horizon).
-Rows without a label, and the feed's incomplete rows, are dropped.
+The label of a row is a value a fixed number of rows later for the same
+entity (rows, not seconds: a gap in the feed lengthens the real horizon); for
+smoothed feeds the rows are windows in start order. Rows without a label, and
+rows with a null or NaN anywhere, are dropped.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedcast.feeds import AIR, BIKES, QUEUES
+from feedcast.feeds import AIR, BIKES, FEEDS, QUEUES, FeedSpec
 from feedcast.operators.cleaning import drop_incomplete_rows
-from feedcast.operators.features import air_features, bike_features, queue_features
+from feedcast.operators.features import prepare
 from feedcast.operators.positions import lead_by_rows
 from feedcast.sources.tables import lookback_filter
 
@@ -23,33 +24,36 @@ def lead_label(df: DataFrame, key: str, value_col: str, n: int, out_col: str = "
     return lead_by_rows(df, [key], [F.col(order_col).asc()], F.col(order_col), value_col, n, out_col)
 
 
+def label_features(features: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Attach the look-ahead label ``target`` and drop incomplete rows."""
+    if spec.smoothing:
+        order, seconds = F.col("window_start"), F.unix_seconds(F.col("window_start"))
+    else:
+        order, seconds = F.col("timestamp"), F.col("timestamp")
+    labelled = lead_by_rows(features, [spec.key], [order.asc()], seconds, spec.label_column,
+                            spec.label_offset, "target")
+    return drop_incomplete_rows(labelled)
+
+
+def training_set(feed: str | FeedSpec, readings: DataFrame, now: int | None = None,
+                 cutoff: int | None = None) -> DataFrame:
+    """Recent features of a feed labelled with the value ``label_offset`` rows later."""
+    spec = feed if isinstance(feed, FeedSpec) else FEEDS.get(feed)
+    if spec is None:
+        raise ValueError(f"unknown feed {feed!r}")
+    return label_features(prepare(lookback_filter(readings, now, cutoff), spec), spec)
+
+
 def air_training_set(readings: DataFrame, now: int | None = None, cutoff: int | None = None) -> DataFrame:
     """Recent air features labelled with the band four readings later."""
-    features = air_features(lookback_filter(readings, now, cutoff))
-    labelled = lead_label(features, AIR.key, "band", AIR.label_offset)
-    return drop_incomplete_rows(labelled)
+    return training_set(AIR, readings, now, cutoff)
 
 
 def bike_training_set(readings: DataFrame, now: int | None = None, cutoff: int | None = None) -> DataFrame:
     """Recent complete bike features labelled with the count 240 readings later."""
-    features = bike_features(lookback_filter(readings, now, cutoff))
-    labelled = lead_label(features, BIKES.key, BIKES.measure, BIKES.label_offset)
-    return drop_incomplete_rows(labelled)
+    return training_set(BIKES, readings, now, cutoff)
 
 
 def queue_training_set(readings: DataFrame, now: int | None = None, cutoff: int | None = None) -> DataFrame:
     """Smoothed recent queue windows labelled with the mean 240 windows later."""
-    features = queue_features(lookback_filter(readings, now, cutoff))
-    labelled = lead_by_rows(
-        features, [QUEUES.key], [F.col("window_start").asc()], F.unix_seconds(F.col("window_start")),
-        QUEUES.measure, QUEUES.label_offset, "target",
-    )
-    return drop_incomplete_rows(labelled)
-
-
-def training_set(feed_name: str, readings: DataFrame, now: int | None = None, cutoff: int | None = None) -> DataFrame:
-    builders = {AIR.name: air_training_set, BIKES.name: bike_training_set, QUEUES.name: queue_training_set}
-    try:
-        return builders[feed_name](readings, now, cutoff)
-    except KeyError:
-        raise ValueError(f"unknown feed {feed_name!r}") from None
+    return training_set(QUEUES, readings, now, cutoff)
