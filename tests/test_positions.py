@@ -78,3 +78,26 @@ def test_asof_latest_matches_brute_force(spark):
         cands = [(rt, v) for kk, rt, v in right if kk == k and t - tol <= rt <= t]
         want.add((k, t, max(cands)[1] if cands else None))
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_lead_by_rows_property(spark):
+    from hypothesis import given, settings, strategies as st
+
+    rows_strategy = st.lists(
+        st.tuples(st.sampled_from(["p", "q"]), st.integers(0, 3000), st.one_of(st.none(), st.integers(0, 9)),
+                  st.integers(1, 3)),
+        min_size=0, max_size=40)
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows_strategy, st.integers(1, 6))
+    def check(raw, n):
+        # One value per (key, time), repeated 1-3 times: copies of a reading are identical.
+        seen = {}
+        for k, t, v, copies in raw:
+            seen.setdefault((k, t), (v, copies))
+        rows = [(k, t, v) for (k, t), (v, copies) in seen.items() for _ in range(copies)]
+        df = spark.createDataFrame(rows, "k string, t bigint, v int")
+        got = positions.lead_by_rows(df, ["k"], [F.col("t")], F.col("t"), "v", n, "target", bucket_seconds=500)
+        assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute_lead(rows, n)
+
+    check()
