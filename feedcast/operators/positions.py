@@ -30,7 +30,7 @@ BUCKET_SECONDS = 3600
 # Copies of one row are expanded in pieces of at most this many rows.
 EXPAND_CHUNK = 100_000
 
-_HELPERS = ("_copies", "_bucket", "_before", "_offset", "_start", "_n")
+_HELPERS = ("_copies", "_bucket", "_before", "_offset", "_start")
 
 
 def ordered_positions(df: DataFrame, partition_cols, order_cols, seconds: Column,
@@ -43,17 +43,16 @@ def ordered_positions(df: DataFrame, partition_cols, order_cols, seconds: Column
     partition_cols = list(partition_cols)
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     distinct = distinct.withColumn("_bucket", F.floor(seconds / F.lit(bucket_seconds)))
-    bucket = Window.partitionBy(*partition_cols, "_bucket")
-    before = bucket.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    numbered = distinct.withColumns(
-        {
-            "_before": F.coalesce(F.sum("_copies").over(before), F.lit(0)),
-            "_n": F.sum("_copies").over(bucket),
-        }
+    before = (
+        Window.partitionBy(*partition_cols, "_bucket")
+        .orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    # One row per (group, bucket): the first row of each bucket carries its total.
+    numbered = distinct.withColumn("_before", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
+    # Per (group, bucket) totals, combined map-side, then a running sum over buckets.
+    counts = distinct.groupBy(*partition_cols, "_bucket").agg(F.sum("_copies").alias("_n"))
     earlier = Window.partitionBy(*partition_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = numbered.where(F.col("_before") == 0).select(
+    offsets = counts.select(
         *[F.col(c).alias(f"_o_{c}") for c in partition_cols],
         F.col("_bucket").alias("_o_bucket"),
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
