@@ -88,7 +88,7 @@ def lead_by_rows(df: DataFrame, partition_cols, order_cols, seconds: Column, val
     Equivalent to ``lead(value_col, n)`` over the group's ordering. Each row is
     emitted twice -- as itself at its position and as a look-ahead value at its
     position minus ``n`` -- and one exchange on (group, position) brings every
-    row together with the value it needs. Groups hold at most two records.
+    row together with the value it needs. A pair holds at most two records.
     """
     partition_cols = list(partition_cols)
     rows = explode_positions(ordered_positions(df, partition_cols, order_cols, seconds, bucket_seconds))
@@ -106,10 +106,10 @@ def lead_by_rows(df: DataFrame, partition_cols, order_cols, seconds: Column, val
         ).alias("_r"),
     ).where(F.col("_r._at") >= 0)
     keyed = records.select(*partition_cols, "_r.*")
-    paired = keyed.groupBy(*partition_cols, "_at").agg(
-        F.first("_row", ignorenulls=True).alias("_row"),
-        F.max("_ahead").alias(out_col),
-    )
+    # A (group, position) pair holds the row and the value that lies n rows
+    # later; a window over the pair needs no map-side sort, unlike an aggregate.
+    pair = Window.partitionBy(*partition_cols, "_at")
+    paired = keyed.withColumn(out_col, F.max("_ahead").over(pair))
     return paired.where(F.col("_row").isNotNull()).select("_row.*", out_col)
 
 
