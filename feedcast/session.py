@@ -52,22 +52,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     When the setting is missing, a local session gets a fresh folder of its own
     (and the setting is filled in); a cluster session raises, because a
-    machine-local folder would not survive the loss of an executor.
+    machine-local folder would not survive the loss of an executor. The
+    SparkContext's checkpoint folder is filled in from the setting if unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
-    root = tempfile.mkdtemp(prefix="feedcast-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not (context.master or "").startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
+            )
+        root = tempfile.mkdtemp(prefix="feedcast-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
