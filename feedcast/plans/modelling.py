@@ -3,6 +3,7 @@ training and the retraining service pass."""
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -158,10 +159,15 @@ SELECT model_name, model_path, "timestamp" FROM (
 # --- training ------------------------------------------------------------------------------
 
 def working_registry(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> str:
-    """The registry to append to: ``registry_path``, or a new working copy of the
-    folder's ``model_runs`` table under the checkpoint folder."""
+    """The registry to append to: ``registry_path``; else the folder's
+    ``model_runs`` table when it is a local folder of files (appendable); else a
+    new working copy of that table under the checkpoint folder."""
     if registry_path is not None:
         return registry_path
+    stored = table_path(tables_dir, "model_runs")
+    local = stored[5:] if stored.startswith("file:") else stored
+    if "://" not in local and os.path.isdir(local):
+        return stored
     path = new_work_dir(spark, "model_runs")
     registry.init_registry(_runs(spark, tables_dir), path)
     return path

@@ -82,3 +82,10 @@ def test_empty_training_set_registers_nothing(spark, sf001):
         modelling.retrain_air_model(spark, sf001, now=2_000_000_000, model_root=root, registry_path=f"{root}/runs")
     import os
     assert not os.path.exists(f"{root}/runs".replace("file:", ""))
+
+
+def test_registry_folder_is_appended_in_place(spark, sf001):
+    folder = new_work_dir(spark, "test-registry-folder")
+    spark.read.parquet(f"{sf001}/model_runs.parquet").write.parquet(f"{folder}/model_runs")
+    assert modelling.working_registry(spark, folder) == f"{folder}/model_runs"
+    assert modelling.working_registry(spark, sf001) != f"{sf001}/model_runs.parquet"
