@@ -17,7 +17,6 @@ from feedcast.feeds import AIR, BIKES, DEFAULT_AS_OF, FEEDS, QUEUES, FeedSpec
 from feedcast.models import encoding, registry, training
 from feedcast.models.split import hash_split
 from feedcast.operators import training_sets as sets
-from feedcast.plans import sqlparts as q
 from feedcast.plans.preparation import AIR_TRAINING_SET_SQL, BIKE_TRAINING_SET_SQL
 from feedcast.session import new_work_dir
 from feedcast.sources.tables import read_table, table_path

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedcast.feeds import QUEUES, SLIDE_SECONDS, WINDOW_SECONDS
 from feedcast.operators.smoothing import sliding_average

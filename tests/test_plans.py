@@ -41,7 +41,6 @@ def test_small_dimensions_are_broadcast(spark, sf001):
 
 
 def test_large_dimension_is_not_forced_to_broadcast(spark):
-    from pyspark.sql import functions as F
 
     from feedcast.operators.joins import sized_broadcast
 
