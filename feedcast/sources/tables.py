@@ -53,16 +53,35 @@ def lookback_filter(df: DataFrame, now: int | None = None, cutoff: int | None =
     bound = lookback_cutoff(now, cutoff)
     pred: Column = F.col(time_col) > F.lit(bound)
     if "event_date" in df.columns:
-        pred = pred & (F.col("event_date") >= F.to_date(F.timestamp_seconds(F.lit(bound))))
+        pred = pred & (F.col("event_date") >= _utc_date(bound))
     return df.where(pred)
 
 
+def utc_date(seconds: Column) -> Column:
+    """UTC calendar date of epoch seconds, whatever the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.to_date(F.timestamp_add("SECOND", seconds, epoch))
+
+
+def _utc_date(seconds: int) -> Column:
+    return utc_date(F.lit(int(seconds)))
+
+
 def time_range(df: DataFrame, start: int | None, end: int | None, time_col: str = "timestamp") -> DataFrame:
-    """Strict time bounds ``start < t < end`` (a missing bound is open)."""
+    """Strict time bounds ``start < t < end`` (a missing bound is open).
+
+    On archives partitioned by UTC ``event_date`` the bounds also prune date
+    partitions.
+    """
     if start is not None and end is not None and start > end:
         raise ValueError(f"range start {start} is later than its end {end}")
+    dated = "event_date" in df.columns and time_col == "timestamp"
     if start is not None:
         df = df.where(F.col(time_col) > F.lit(int(start)))
+        if dated:
+            df = df.where(F.col("event_date") >= _utc_date(start))
     if end is not None:
         df = df.where(F.col(time_col) < F.lit(int(end)))
+        if dated:
+            df = df.where(F.col("event_date") <= _utc_date(end))
     return df
