@@ -102,6 +102,35 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("station_id", "timestamp", "target", vector_to_array("features").alias("features"))
 
 
+def _assemble_features_sql() -> str:
+    blocks, joins = [], []
+    for i, c in enumerate(BIKE_CATEGORIES):
+        blocks.append(
+            f"list_transform(range((SELECT n FROM n WHERE column_name = '{c}')), "
+            f"lambda i: CASE WHEN i = r{i}.idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)"
+        )
+        joins.append(f"LEFT JOIN r AS r{i} ON r{i}.column_name = '{c}' AND r{i}.category = t.{c}")
+    scaled = ", ".join(
+        f'CASE WHEN coalesce(s_{c}, 0) = 0 THEN 0.0::DOUBLE ELSE "{c}" / s_{c} END' for c in BIKE_NUMBERS
+    )
+    stacked = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS category FROM t" for c in BIKE_CATEGORIES)
+    stds = ", ".join(f'stddev_samp("{c}") AS s_{c}' for c in BIKE_NUMBERS)
+    return f"""
+WITH t AS ({BIKE_TRAINING_SET_SQL}),
+s AS ({stacked}),
+f AS (SELECT column_name, category, count(*) AS c FROM s WHERE category IS NOT NULL GROUP BY ALL),
+r AS (SELECT column_name, category, row_number() OVER (PARTITION BY column_name ORDER BY c DESC, category) - 1 AS idx
+      FROM f),
+n AS (SELECT column_name, count(*) AS n FROM f GROUP BY column_name),
+sd AS (SELECT {stds} FROM t)
+SELECT t.station_id, t."timestamp", t.target, {" || ".join(blocks)} || [{scaled}] AS features
+FROM t CROSS JOIN sd {" ".join(joins)}
+"""
+
+
+ASSEMBLE_FEATURES_SQL = _assemble_features_sql()
+
+
 def label_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class labels of the air training set, their index and the label each index decodes to."""
     data = _air_set(spark, tables_dir)
