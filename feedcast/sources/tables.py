@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcast.feeds import DEFAULT_AS_OF, LOOKBACK_SECONDS
+from feedcast.functions.calendar import utc_wall_clock
 
 
 def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -59,8 +60,7 @@ def lookback_filter(df: DataFrame, now: int | None = None, cutoff: int | None =
 
 def utc_date(seconds: Column) -> Column:
     """UTC calendar date of epoch seconds, whatever the session time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.to_date(F.timestamp_add("SECOND", seconds, epoch))
+    return F.to_date(utc_wall_clock(seconds))
 
 
 def _utc_date(seconds: int) -> Column:
