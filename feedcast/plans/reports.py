@@ -356,6 +356,29 @@ FEED_STATS_SQL = " UNION ALL ".join(
 )
 
 
+def entity_daily_stats(spark: SparkSession, tables_dir: str, feeds=tuple(FEEDS)) -> DataFrame:
+    """Daily completeness per feed and entity: readings received, readings missing
+    against the cadence, and the mean of the measure -- which station or group
+    went silent or under-reports."""
+    parts = [stats.daily_entity_stats(read_table(spark, tables_dir, FEEDS[f].table), FEEDS[f]) for f in feeds]
+    return stats.all_feed_stats(parts)
+
+
+def _entity_stats_sql_for(table: str, module: str, key: str, measure: str, cadence: int) -> str:
+    return f"""
+SELECT '{module}' AS module, CAST({key} AS VARCHAR) AS entity,
+       CAST(floor("timestamp" / 86400) * 86400 AS BIGINT) AS timestamp0,
+       CAST(count(*) AS BIGINT) AS number_of_records,
+       CAST(greatest(0, {86400 // cadence} - count(*)) AS BIGINT) AS diff,
+       avg(CASE WHEN NOT isnan(CAST({measure} AS DOUBLE)) THEN CAST({measure} AS DOUBLE) END) AS mean_target
+FROM {table} GROUP BY 2, 3"""
+
+
+ENTITY_DAILY_STATS_SQL = " UNION ALL ".join(
+    _entity_stats_sql_for(f.table, f.name, f.key, f.measure, f.cadence_seconds) for f in FEEDS.values()
+)
+
+
 def feed_stats_range(spark: SparkSession, tables_dir: str, module: str | None = None,
                      start: int = FROM, end: int = TO) -> DataFrame:
     """A feed's daily statistics rows with ``start < timestamp0 < end``."""
