@@ -42,12 +42,17 @@ def scoring_cycle(spark: SparkSession, source_path: str, tables_dir: str, regist
 
 def run_training_service(spark: SparkSession, tables_dir: str, registry_path: str, model_root: str,
                          feeds=tuple(FEEDS), period_seconds: int = RETRAIN_PERIOD_SECONDS,
-                         passes: int | None = None) -> None:
-    """Start a training pass once per period (``passes`` bounds the count)."""
+                         passes: int | None = None, now: int | None = None) -> None:
+    """Start a training pass once per period (``passes`` bounds the count).
+
+    Each pass trains on the history before the clock, or before ``now`` when
+    given (for example to rebuild models of an archived snapshot).
+    """
     done = 0
     while passes is None or done < passes:
         started = time.time()
-        retrain_feeds(spark, tables_dir, feeds, int(started), model_root, registry_path).collect()
+        as_of = int(started) if now is None else int(now)
+        retrain_feeds(spark, tables_dir, feeds, as_of, model_root, registry_path).collect()
         done += 1
         if passes is not None and done >= passes:
             break

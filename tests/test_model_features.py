@@ -104,3 +104,30 @@ def test_expected_entities_count_silent_stations(spark):
     listed = stats.daily_feed_stats(readings, AIR, expected_entities=3).first()
     assert (seen.number_of_records, seen.diff, seen.mean_target) == (2, 22, 15.0)
     assert listed.diff == 3 * 24 - 2
+
+
+def test_preview_of_each_feed_is_its_first_rows(spark, sf001):
+    from feedcast.plans import preparation
+    from feedcast.operators.features import air_features, queue_features
+
+    for feed, build, order, n in [("air", air_features, ["name", "timestamp"], 200),
+                                  ("queues", queue_features, ["group_id", "window_start"], 300)]:
+        table = {"air": "air_readings", "queues": "queue_readings"}[feed]
+        everything = sorted(build(read_table(spark, sf001, table)).collect(),
+                            key=lambda r: tuple(r[c] for c in order))
+        preview = preparation.ordered_preview(spark, sf001, feed=feed).orderBy("position").collect()
+        assert [r.position for r in preview] == list(range(1, min(n, len(everything)) + 1))
+        def plain(values):
+            return tuple("nan" if isinstance(v, float) and v != v else v for v in values)
+
+        assert [plain(tuple(r)[1:]) for r in preview] == [plain(r) for r in everything[:n]]
+
+
+def test_training_service_runs_one_pass(spark, sf001):
+    from feedcast.models.registry import read_registry
+    from feedcast.streaming.service import run_training_service
+
+    root = new_work_dir(spark, "test-service-pass")
+    run_training_service(spark, sf001, f"{root}/runs", f"{root}/models", feeds=("air",), passes=1, now=1711929600)
+    runs = read_registry(spark, f"{root}/runs").collect()
+    assert [r.model_name for r in runs] == ["rf_air"]
