@@ -86,3 +86,42 @@ DECODE_BIKE_MESSAGES_SQL = (
     f"SELECT {', '.join(f'"{c}"' for c in BIKE_DECODED_ORDER)} FROM ({_decode_sql(BIKES)})"
 )
 DECODE_QUEUE_MESSAGES_SQL = _decode_sql(QUEUES)
+
+
+def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, why messages cannot be archived: no value (a tombstone), no
+    entity key (including malformed or non-object JSON), or no event time.
+    These are exactly the messages the archive quarantines."""
+    msgs = read_table(spark, tables_dir, MESSAGES_TABLE)
+    parts = []
+    for spec in FEEDS.values():
+        decoded = decode_messages(route_topic(msgs, spec), spec, keep=("value",))
+        reason = (
+            F.when(F.col("value").isNull(), F.lit("no value"))
+            .when(F.col(spec.key).isNull(), F.lit("no key"))
+            .when(F.col("timestamp").isNull(), F.lit("no time"))
+        )
+        parts.append(decoded.select(F.lit(spec.name).alias("feed"), reason.alias("reason"))
+                     .where(F.col("reason").isNotNull()))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def _quarantine_sql() -> str:
+    parts = []
+    for spec in FEEDS.values():
+        parts.append(f"""
+SELECT '{spec.name}' AS feed,
+       CASE WHEN m.value IS NULL THEN 'no value' WHEN d.{spec.key} IS NULL THEN 'no key'
+            WHEN d."timestamp" IS NULL THEN 'no time' END AS reason
+FROM feed_messages m JOIN ({_decode_sql(spec)}) d USING ("partition", "offset")
+WHERE m.topic = '{spec.topic}'""")
+    return f"""
+SELECT feed, reason, CAST(count(*) AS BIGINT) AS messages
+FROM ({" UNION ALL ".join(parts)}) WHERE reason IS NOT NULL GROUP BY feed, reason
+"""
+
+
+QUARANTINE_REASONS_SQL = _quarantine_sql()
