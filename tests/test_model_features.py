@@ -131,3 +131,11 @@ def test_training_service_runs_one_pass(spark, sf001):
     run_training_service(spark, sf001, f"{root}/runs", f"{root}/models", feeds=("air",), passes=1, now=1711929600)
     runs = read_registry(spark, f"{root}/runs").collect()
     assert [r.model_name for r in runs] == ["rf_air"]
+
+
+def test_entity_counts_add_up_to_feed_counts(spark, sf001):
+    per_entity = reports.entity_daily_stats(spark, sf001).groupBy("module", "timestamp0").agg(
+        F.sum("number_of_records").alias("n"), F.count(F.lit(1)).alias("entities"))
+    per_feed = reports.compute_feed_stats(spark, sf001)
+    joined = per_feed.join(per_entity, ["module", "timestamp0"], "full_outer").collect()
+    assert joined and all(r.number_of_records == r.n for r in joined)
