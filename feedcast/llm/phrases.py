@@ -24,6 +24,8 @@ from feedcast.llm.words import ALPHANUMERIC_LOWER, Words, WordRule, slices
 
 # Benchmark text searched for in one pass over the index; more text takes more passes.
 BLOCK_CHARS = 8_000_000
+# Stands for a missing id inside the index.
+NO_ID = -(1 << 63)
 
 _SEGMENT = pa.schema([("ids", pa.binary()), ("keys", pa.binary()), ("counts", pa.binary()),
                       ("terms", pa.binary()), ("sizes", pa.binary()), ("positions", pa.binary())])
@@ -52,7 +54,7 @@ def _indexer(rule: WordRule):
 def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 rule: WordRule = ALPHANUMERIC_LOWER) -> DataFrame:
     """Index every word of every text; the result is one row per segment, ready to be stored."""
-    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)).alias("doc_id"),
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        row_key(doc_id, text).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(_indexer(rule), ", ".join(f"{name} binary" for name in _SEGMENT.names))
 
@@ -75,7 +77,7 @@ class Phrases:
         places = begin[:, None] + np.arange(width)
         inside = places < words.first[owner + 1][:, None]
         places = np.where(inside, inverse[np.where(inside, places, 0)] if len(inverse) else -1, -1)
-        ids = np.array([-1 if item is None else item for item, _ in items], np.int64)
+        ids = np.array([NO_ID if item is None else item for item, _ in items], np.int64)
         # The same window in an item twice is one search.
         both = np.unique(np.c_[ids[owner], places], axis=0)
         return cls(terms, both[:, 1:], both[:, 0])
@@ -142,7 +144,7 @@ def find_passages(index: DataFrame, items: DataFrame, item_id: str = "item_id",
     An item of fewer words is one window; an item without words matches nothing. With
     ``slop`` 0 matches are exact phrases; otherwise each word may stand up to ``slop``
     positions from its place beside the window's rarest word. Returns a row per match: ``key`` of the row of text
-    (see ``row_key``), ``item_id`` (-1 for null) and the word span ``begin``, ``end``.
+    (see ``row_key``), ``item_id`` (``NO_ID`` for null) and the word span ``begin``, ``end``.
     Items are read in blocks of bounded size, each searched for in one pass.
     """
     spark = index.sparkSession
@@ -187,7 +189,7 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     spans = (find_passages(index, items, width=width)
              .groupBy("key", "item_id").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"))
              .groupBy("key").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-                                 F.array_sort(F.collect_set(F.when(F.col("item_id") >= 0, F.col("item_id").cast("string")))
+                                 F.array_sort(F.collect_set(F.when(F.col("item_id") != NO_ID, F.col("item_id").cast("string")))
                                               ).alias("items")))
     start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n"))
     hit = F.aggregate("spans", start, lambda done, span: F.struct(
@@ -196,7 +198,7 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     ))["n"]
     rows = index.select("ids", "keys", "counts").mapInArrow(_texts, "doc_id long, key long, n_words long")
     return rows.join(spans.select("key", hit.alias("n_hit"), "items"), "key", "left").select(
-        F.when(F.col("doc_id") != -1, F.col("doc_id")).alias("doc_id"), "key", "n_words",
+        F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "key", "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcast.llm import phrases, substrings
+from feedcast.llm import classifier, phrases, quality_rules, substrings, tokens
+from feedcast.session import new_work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,3 +33,30 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         phrases.is_contaminated().alias("contaminated"))
+
+
+def quality_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repetition counts, distances to the corpus's own language references and the verdict per document."""
+    docs = _table(spark, tables_dir, "documents")
+    return quality_rules.quality_rules(docs, quality_rules.language_references(docs))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by a factorisation machine fitted to two thirds of the labelled ids."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = classifier.score(docs.select("doc_id", "text"), classifier.train(docs, _table(spark, tables_dir, "labels")))
+    return scored.select("doc_id", classifier.is_held_out().alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
+    """Write all documents as token files and report each one's place, length and checksum as read back."""
+    path = f"{new_work_dir(spark, 'tokens')}/files"
+    tokens.write_tokens(_table(spark, tables_dir, "documents"), path, tokenizer or default_tokenizer(), end_id)
+    return tokens.read_tokens(spark, path).mapInArrow(
+        tokens.checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def default_tokenizer() -> str:
+    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
