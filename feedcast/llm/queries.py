@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcast.llm import classifier, phrases, quality_rules, substrings, tokens
+from feedcast.llm import classifier, html_text, phrases, quality_rules, substrings, tokens
 from feedcast.session import new_work_dir
 
 
@@ -60,3 +60,8 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = No
 def default_tokenizer() -> str:
     """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
