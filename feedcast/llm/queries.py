@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcast.llm import classifier, html_text, phrases, quality_rules, substrings, tokens
+from feedcast.llm import classifier, html_text, phrases, quality_rules, similarity, substrings, tokens
 from feedcast.session import new_work_dir
 
 
@@ -65,3 +65,8 @@ def default_tokenizer() -> str:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by links between texts that share three quarters of their shingles."""
+    return similarity.similar_groups(_table(spark, tables_dir, "documents"))
