@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcast.llm import classifier, html_text, phrases, quality_rules, similarity, substrings, tokens
+from feedcast.llm import (
+    chat, classifier, html_text, licenses, mixing, phrases, quality_rules, similarity, substrings, tokens,
+)
+from feedcast.llm.shared import stored
 from feedcast.session import new_work_dir
 
 
@@ -70,3 +73,27 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by links between texts that share three quarters of their shingles."""
     return similarity.similar_groups(_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    keyed = stored(mixing.with_keys(docs).drop("text"), "mixing-rows")
+    return mixing.with_taken(keyed, mixing.mixing_plan(keyed)).select(
+        "doc_id", F.col("mix_size").alias("size"), "source_size", "target", "taken")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that documents name."""
+    return licenses.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and report digests of the turns and of the text under the loss mask."""
+    chats = chat.format_chat(chat.canonical_turns(chat.conversation_records(conversations)))
+    read = chats.select("conv_id", "formatted", chat.read_turns("formatted").alias("turns"),
+                        chat.read_loss_text("segments").alias("loss_text"))
+    spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
+                       F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
