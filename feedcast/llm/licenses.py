@@ -9,6 +9,8 @@ must contain three quarters of the notice's shingles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +34,17 @@ NOTICES = (
 )
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), lambda once: use(once))[0]
+
+
 def _shingles(text: str) -> Column:
     """Hashes of all five-word sequences of a text, lower-cased, without punctuation."""
-    words = F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda word: word != "")
-    return F.when(F.size(words) >= SHINGLE, F.transform(
-        F.sequence(F.lit(1), F.size(words) - SHINGLE + 1), lambda at: F.xxhash64(F.slice(words, at, SHINGLE)))
-    ).otherwise(F.array().cast("array<bigint>"))
+    return _with(F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), F.lit(0)), lambda words: F.when(
+        F.size(words) >= SHINGLE, F.transform(F.sequence(F.lit(1), F.size(words) - SHINGLE + 1),
+                                              lambda at: F.xxhash64(F.slice(words, at, SHINGLE)))
+    ).otherwise(F.array().cast("array<bigint>")))
 
 
 def _smallest(shingles: Column) -> Column:
@@ -47,29 +54,41 @@ def _smallest(shingles: Column) -> Column:
         F.transform(shingles, lambda shingle: shingle.bitwiseXOR(flip))).bitwiseXOR(flip))
 
 
+def _longs(values: list[int]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<bigint>")
+
+
+def _contained(found: Column, shingles: list[int], smallest: list[int]) -> Column:
+    """The largest share of a notice's shingles that a window retrieved by its bands contains; null if none is."""
+    step = max(1, len(shingles) // 4)
+    bands, notice = _longs(smallest), _longs(shingles)
+    windows = F.transform(F.sequence(F.lit(1), F.size(found), F.lit(step)), lambda at: F.slice(found, at, len(shingles) + step))
+    # A window without any of the notice's smallest shingles can't agree in a band.
+    meets = lambda window: F.arrays_overlap(window, bands) & F.exists(
+        F.zip_with(_smallest(window), bands, lambda a, b: a == b), lambda same: same)
+    shares = F.transform(F.filter(windows, meets), lambda window: F.size(F.array_intersect(window, notice)) / len(shingles))
+    return F.when(F.arrays_overlap(found, bands), F.array_max(shares))
+
+
 def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, doc_id: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """The licenses that each document names: ``doc_id``, ``license`` and ``contained``, the best match's share of its notice.
 
     A row per row of ``docs`` and license found. Notices of fewer than five words can't be found; null and
-    short texts have none.
+    short texts have none. Documents are read once and never moved.
     """
-    spark = docs.sparkSession
-    known = (spark.createDataFrame([*notices], "license string, notice string").select("license", F.array_distinct(_shingles("notice")).alias("shingles"))
+    known = (docs.sparkSession.createDataFrame([*notices], "license string, notice string")
+             .select("license", F.array_distinct(_shingles("notice")).alias("shingles"))
              .where(F.size("shingles") > 0).withColumn("smallest", _smallest(F.col("shingles"))).collect())
-    array = lambda values: F.array(*map(F.lit, values)).cast("array<bigint>")
-    notice = F.array(*[F.struct(F.lit(row["license"]).alias("license"), array(row["shingles"]).alias("shingles"),
-                                array(row["smallest"]).alias("smallest"), F.lit(max(1, len(row["shingles"]) // 4)).alias("step"))
-                       for row in known])
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"), _shingles(text).alias("found"))
-    # A window can only meet a notice that has one of its smallest shingles; other documents need no windows.
-    anchors = array(sorted({value for row in known for value in row["smallest"]}))
-    near = rows.where(F.arrays_overlap("found", anchors)).withColumn("notice", F.explode(
-        F.filter(notice, lambda one: F.arrays_overlap("found", one["smallest"]))))
-    step, width = F.col("notice.step"), F.size("notice.shingles") + F.col("notice.step")
-    windows = near.select("doc_id", "row", "notice", F.explode(F.transform(
-        F.sequence(F.lit(1), F.size("found"), step), lambda at: F.slice("found", at, width))).alias("window"))
-    meets = F.exists(F.zip_with(_smallest(F.col("window")), "notice.smallest", lambda a, b: a == b), lambda same: same)
-    share = F.size(F.array_intersect("window", "notice.shingles")) / F.size("notice.shingles")
-    return (windows.where(meets).withColumn("contained", share).where(F.col("contained") >= CONTAINED)
-            .groupBy("row", "doc_id", F.col("notice.license").alias("license")).agg(F.max("contained").alias("contained")).drop("row"))
+    by_license: dict[str, list] = {}
+    for row in known:
+        by_license.setdefault(row["license"], []).append((row["shingles"], row["smallest"]))
+    anchors = _longs(sorted({value for row in known for value in row["smallest"]}))
+
+    def named(found: Column) -> Column:
+        return F.array(*[F.struct(F.lit(name).alias("license"), F.array_max(F.array(
+            *[_contained(found, *notice) for notice in own])).alias("contained")) for name, own in by_license.items()])
+
+    licenses = _with(_shingles(text), lambda found: F.when(F.arrays_overlap(found, anchors), named(found)))
+    return (docs.select(F.col(doc_id).alias("doc_id"), F.explode(F.filter(licenses, lambda one: one["contained"] >= CONTAINED)).alias("found"))
+            .select("doc_id", "found.license", "found.contained"))
