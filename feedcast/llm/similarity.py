@@ -31,6 +31,7 @@ SHINGLE_BITS = 40
 RANGE_BYTES = 16 << 20
 FREQUENT = 64
 MOST_FREQUENT = 1_000_000
+PAIR_BUFFER = 1 << 20
 
 
 def _linked(shared: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -151,6 +152,11 @@ def _key_matcher(table: pa.Table) -> pa.Table:
     return pa.table({"key": key, "node": node, "size": size.astype(np.int64)})
 
 
+def _bits(size: int) -> int:
+    """Length of the bitmap of a set: a power of two, 2 to 4 bits for each shingle."""
+    return max(64, 1 << int(2 * size - 1).bit_length())
+
+
 def _bitmap(found: np.ndarray, bits: int) -> np.ndarray:
     bitmap = np.zeros(bits, bool)
     bitmap[(found & np.uint64(bits - 1)).astype(np.int64)] = True
@@ -158,9 +164,9 @@ def _bitmap(found: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _signer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function: a bitmap of each set, with at least two bits for each shingle."""
+    """Arrow function: a bitmap of each set."""
     for batch in batches:
-        signs = [_bitmap(_unpacked(data.as_py()), max(64, 1 << int(2 * size - 1).bit_length())).tobytes()
+        signs = [_bitmap(_unpacked(data.as_py()), _bits(size)).tobytes()
                  for data, size in zip(batch.column("shingles"), batch.column("size").to_numpy())]
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(signs, pa.binary())], ["node", "bits"])
 
@@ -195,17 +201,32 @@ def _compare(tile: pa.Table, block: int = 256) -> Iterator[tuple[np.ndarray, np.
 
 
 def _tile_comparer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function over rows sorted by tile: compares each tile once all its rows are there."""
+    """Arrow function over rows sorted by tile: compares each tile once all its rows are there.
+
+    Pairs that several tiles of a task find are sent on once for each ``PAIR_BUFFER`` pairs found.
+    """
     held: list[pa.RecordBatch] = []
+    pairs: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def flushed(least: int) -> Iterator[pa.RecordBatch]:
+        if pairs and sum(len(a) for a, _ in pairs) >= least:
+            a, b = (np.concatenate(x) for x in zip(*pairs))
+            order = np.lexsort((b, a))
+            a, b = a[order], b[order]
+            new = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][: len(a)]
+            pairs[:] = [(a[new], b[new])]
+            if not least or new.sum() >= least // 2:
+                yield pa.RecordBatch.from_pydict({"a": a[new], "b": b[new]})
+                pairs.clear()
 
     def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
         tile = table.column("tile").to_numpy()
         cuts = np.flatnonzero(np.r_[True, tile[1:] != tile[:-1], True])
         for low, high in zip(cuts[:-1], cuts[1:]):
             if high - low > 1:
-                for a, b in _compare(table.slice(low, high - low).combine_chunks()):
-                    if len(a):
-                        yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+                for found in _compare(table.slice(low, high - low).combine_chunks()):
+                    pairs.append(found)
+                    yield from flushed(PAIR_BUFFER)
 
     for batch in batches:
         if not len(batch):
@@ -220,6 +241,7 @@ def _tile_comparer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         held.append(batch.slice(cut))
     if held:
         yield from compared(pa.Table.from_batches(held))
+    yield from flushed(0)
 
 
 def _verifier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +250,7 @@ def _verifier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = []
         for one, other in zip(batch.column("one"), batch.column("other")):
             x, y = _unpacked(one.as_py()), _unpacked(other.as_py())
-            bits = max(64, 1 << int(2 * max(len(x), len(y)) - 1).bit_length())
+            bits = _bits(max(len(x), len(y)))
             missing = int(np.bitwise_count(_bitmap(x, bits) & ~_bitmap(y, bits)).sum())
             keep.append(bool(_linked(len(x) - missing, len(x), len(y)))
                         and bool(_linked(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y))))
@@ -285,6 +307,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.struct(F.xxhash64("key", "band").alias("tile"), F.lit(True).alias("home")),
         F.struct(F.xxhash64("key", F.col("band") - 1).alias("tile"), F.lit(False).alias("home")))).alias("at"))
         .select("node", "size", "label", "at.tile", "at.home"), "tiles")
+    # Most tiles hold a single component, or guests alone: nothing to compare.
+    mixed = left.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("home").alias("home"))
+    mixed = stored(mixed.where((F.col("low") != F.col("high")) & F.col("home")).select("tile"), "mixed-tiles")
+    left = stored(left.join(broadcast_if_small(mixed), "tile", "left_semi"), "open-tiles")
     signs = (filled.join(broadcast_if_small(stored(left.select("node").distinct(), "tile-nodes")), "node", "left_semi")
              .mapInArrow(_signer, "node long, bits binary").groupBy("node").agg(F.first("bits").alias("bits")))
     tiles = left.join(signs, "node").repartition("tile").sortWithinPartitions("tile")
