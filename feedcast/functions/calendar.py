@@ -14,18 +14,27 @@ from pyspark.sql import functions as F
 from feedcast.feeds import LOCAL_TIME_ZONE
 
 
+# Epoch seconds of the years 1 to 9999, which timestamps can hold.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
+def _possible(seconds: Column) -> Column:
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
+
+
 def event_time(seconds: Column) -> Column:
-    """The instant ``seconds`` after the epoch, as a timestamp."""
-    return F.timestamp_seconds(seconds)
+    """The instant ``seconds`` after the epoch, as a timestamp; null beyond the years 1 to 9999."""
+    return F.timestamp_seconds(_possible(seconds))
 
 
 def utc_wall_clock(seconds: Column) -> Column:
     """UTC wall-clock time (timestamp without zone) of an epoch instant.
 
-    Plain zone-free arithmetic on the epoch, so the session time zone plays no part.
+    Plain zone-free arithmetic on the epoch, so the session time zone plays no part. Null
+    beyond the years 1 to 9999.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", seconds, epoch)
+    return F.timestamp_add("SECOND", _possible(seconds), epoch)
 
 
 def local_wall_clock(seconds: Column, zone: str = LOCAL_TIME_ZONE) -> Column:

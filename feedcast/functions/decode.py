@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedcast.feeds import FeedSpec
+from feedcast.functions.numbers import numeric_text, whole_part
 
-# Numeric text is parsed through this decimal before an integer cast, so that
-# a fraction is truncated rather than rejected.
-_DECIMAL = T.DecimalType(38, 9)
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def wire_schema(spec: FeedSpec) -> T.StructType:
@@ -30,16 +29,24 @@ def typed(text: Column, dtype: str) -> Column:
     if dtype == "string":
         return text
     if dtype == "float":
-        return F.trim(text).try_cast(T.FloatType())
+        return numeric_text(text).try_cast(T.FloatType())
     if dtype in ("int", "bigint"):
         target = T.IntegerType() if dtype == "int" else T.LongType()
-        return F.trim(text).try_cast(_DECIMAL).try_cast(target)
+        return whole_part(text).try_cast(target)
     raise ValueError(f"unsupported wire type {dtype!r}")
 
 
 def decode_payload(value: Column, spec: FeedSpec) -> Column:
-    """Parse a binary or text JSON value into the feed's all-text struct."""
-    return F.from_json(value.cast("string"), wire_schema(spec), {"mode": "PERMISSIVE"})
+    """Parse a binary or text JSON value into the feed's all-text struct.
+
+    The value has to be one object and nothing else. Read as the only item of an array, text after
+    the object is an error, unless it closes the array; such a value has to be readable as a field too.
+    """
+    text, schema = value.cast("string"), wire_schema(spec)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _STRICT)
+    field = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), T.StructType([T.StructField("value", schema)]), _STRICT)
+    alone = ~F.contains(text, F.lit("]")) | field["value"].isNotNull()
+    return F.when((F.size(items) == 1) & alone, F.get(items, F.lit(0)))
 
 
 def decode_messages(messages: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

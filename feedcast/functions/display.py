@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedcast.feeds import FORECAST_HORIZON_SECONDS, LOCAL_TIME_ZONE
 from feedcast.functions.calendar import local_wall_clock
+from feedcast.functions.numbers import numeric_text
 
 FORECAST_TIME_FORMAT = "yyyy/MM/dd HH:mm"
 
@@ -21,7 +22,7 @@ def forecast_time(observed: Column, horizon: int = FORECAST_HORIZON_SECONDS, zon
 
 def as_number(text: Column) -> Column:
     """Text read as a decimal number; null when it is not one."""
-    return F.trim(text).try_cast("double")
+    return numeric_text(text).try_cast("double")
 
 
 def round_half_up(x: Column, digits: int = 0) -> Column:

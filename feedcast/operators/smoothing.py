@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcast.feeds import SLIDE_SECONDS, WINDOW_SECONDS
+from feedcast.functions.calendar import event_time
 
 
 def _window(size: int, slide: int):
@@ -40,7 +41,7 @@ def sliding_average(df: DataFrame, key: str, measure: str, time_col: str = "time
     """
     carry = [c for c in carry if c not in (key, measure, time_col)]
     first_col = f"first_{measure}"
-    timed = df.withColumn("_event_time", F.timestamp_seconds(F.col(time_col)))
+    timed = df.withColumn("_event_time", event_time(F.col(time_col)))
     if df.isStreaming:
         delay = size if lateness is None else lateness
         earliest = F.struct(F.col(time_col).alias(time_col), F.col(measure).alias(first_col),

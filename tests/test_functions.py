@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from feedcast.feeds import BIKES, QUEUES
 from feedcast.functions.bands import pm25_band
 from feedcast.functions.calendar import calendar_features
-from feedcast.functions.decode import decode_messages
-from feedcast.functions.display import default_report_range, forecast_time, round_half_up
+from feedcast.functions.decode import decode_messages, typed
+from feedcast.functions.display import as_number, default_report_range, forecast_time, round_half_up
 from feedcast.plans import reports
 
 
@@ -36,9 +36,27 @@ def test_calendar_ignores_session_time_zone(spark):
 
 
 def test_calendar_in_local_time(spark):
-    df = spark.createDataFrame([(1606946341, "a"), (1606946341, "a")], "timestamp bigint, name string")
-    rows = calendar_features(df).select("hour", "minute", "day_of_week").collect()
-    assert [tuple(r) for r in rows] == [("22", "59", "4")] * 2
+    instants = {1606946341: ("22", "59", "4"), 0: ("1", "0", "5"), -1: ("0", "59", "5"), 9 * 10**18: (None, None, None), None: (None, None, None)}
+    df = spark.createDataFrame([(t,) for t in instants], "timestamp bigint")
+    got = {r.timestamp: (r.hour, r.minute, r.day_of_week) for r in calendar_features(df).collect()}
+    assert got == instants
+
+
+def test_numbers_in_text(spark):
+    cases = {"12.9999999999": (12, 13.0), "-0.9": (0, -0.9), "1.29e1": (12, 12.9), " 7 ": (7, 7.0), ".5": (0, 0.5),
+             "5d": (None, None), "0x1p3": (None, None), "NaN": (None, None), "-": (None, None), "99999999999": (None, 99999999999.0)}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    rows = df.select("t", typed(F.col("t"), "int").alias("i"), as_number(F.col("t")).alias("n")).collect()
+    assert {r.t: (r.i, None if r.n is None else round(r.n, 9)) for r in rows} == cases
+
+
+def test_malformed_json_gives_nulls(spark):
+    # Made-up message values; only the first two are one JSON object.
+    good = '{"idGrupy": 5, "timestamp": 6}'
+    values = [good, f' {good[:-1]}, "nazwaGrupy": "a]b"}} ', good.replace('"', "'"), f"{good} trailing", good * 2, f"{good}] x", f"{good}]", "", "[1]", "5", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset int, value string")
+    rows = decode_messages(df, QUEUES, keep=("offset",)).where("group_id IS NOT NULL OR timestamp IS NOT NULL").collect()
+    assert sorted(r.offset for r in rows) == [0, 1]
 
 
 def test_forecast_time_follows_daylight_saving(spark):
