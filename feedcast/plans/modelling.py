@@ -3,7 +3,6 @@ training and the retraining service pass."""
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -19,7 +18,7 @@ from feedcast.models.split import hash_split
 from feedcast.operators import training_sets as sets
 from feedcast.plans.preparation import AIR_TRAINING_SET_SQL, BIKE_TRAINING_SET_SQL
 from feedcast.session import new_work_dir
-from feedcast.sources.tables import read_table, table_path
+from feedcast.sources.tables import is_folder, read_table, table_path
 
 ONE_HOT_FIT_BEFORE = 1_711_843_200  # fit the hour categories on rows before 2024-03-31T00:00:00Z
 BIKE_CATEGORIES = ["station_id", "is_installed", "is_renting", "is_returning", "hour", "minute", "day_of_week"]
@@ -188,13 +187,12 @@ SELECT model_name, model_path, "timestamp" FROM (
 
 def working_registry(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> str:
     """The registry to append to: ``registry_path``; else the folder's
-    ``model_runs`` table when it is a local folder of files (appendable); else a
+    ``model_runs`` table when it is a folder of files (appendable), on whatever storage; else a
     new working copy of that table under the checkpoint folder."""
     if registry_path is not None:
         return registry_path
     stored = table_path(tables_dir, "model_runs")
-    local = stored[5:] if stored.startswith("file:") else stored
-    if "://" not in local and os.path.isdir(local):
+    if is_folder(stored):
         return stored
     path = new_work_dir(spark, "model_runs")
     registry.init_registry(_runs(spark, tables_dir), path)

@@ -7,8 +7,6 @@ parameters, Parquet by default. A table may be stored as one file
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +14,23 @@ from feedcast.feeds import DEFAULT_AS_OF, LOOKBACK_SECONDS
 from feedcast.functions.calendar import utc_wall_clock
 
 
+def _on_storage(path: str, ask: str) -> bool:
+    """Ask the Hadoop file system that holds ``path`` whether it ``exists`` or ``isDirectory``."""
+    spark = SparkSession.active()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return getattr(place.getFileSystem(spark._jsc.hadoopConfiguration()), ask)(place)
+
+
+def is_folder(path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever storage it lies."""
+    return _on_storage(path, "isDirectory")
+
+
 def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Where a table lies: ``<name>.<fmt>`` if there is one, else the folder ``<name>``."""
     base = tables_dir.rstrip("/")
     candidate = f"{base}/{name}.{fmt}"
-    local = candidate[5:] if candidate.startswith("file:") else candidate
-    if "://" in local or os.path.exists(local):
-        return candidate
-    return f"{base}/{name}"
+    return candidate if _on_storage(candidate, "exists") else f"{base}/{name}"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet",
@@ -54,7 +62,7 @@ def lookback_filter(df: DataFrame, now: int | None = None, cutoff: int | None =
     bound = lookback_cutoff(now, cutoff)
     pred: Column = F.col(time_col) > F.lit(bound)
     if "event_date" in df.columns:
-        pred = pred & (F.col("event_date") >= _utc_date(bound))
+        pred = pred & _dated(F.col("event_date") >= _utc_date(bound))
     return df.where(pred)
 
 
@@ -67,6 +75,11 @@ def _utc_date(seconds: int) -> Column:
     return utc_date(F.lit(int(seconds)))
 
 
+def _dated(condition: Column) -> Column:
+    """Admit the partition without a date too: its readings have times that no date can hold."""
+    return condition | F.col("event_date").isNull()
+
+
 def time_range(df: DataFrame, start: int | None, end: int | None, time_col: str = "timestamp") -> DataFrame:
     """Strict time bounds ``start < t < end`` (a missing bound is open).
 
@@ -79,9 +92,9 @@ def time_range(df: DataFrame, start: int | None, end: int | None, time_col: str
     if start is not None:
         df = df.where(F.col(time_col) > F.lit(int(start)))
         if dated:
-            df = df.where(F.col("event_date") >= _utc_date(start))
+            df = df.where(_dated(F.col("event_date") >= _utc_date(start)))
     if end is not None:
         df = df.where(F.col(time_col) < F.lit(int(end)))
         if dated:
-            df = df.where(F.col("event_date") <= _utc_date(end))
+            df = df.where(_dated(F.col("event_date") <= _utc_date(end)))
     return df
