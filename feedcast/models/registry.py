@@ -26,9 +26,6 @@ REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
-# Model names whose metric is better when higher (accuracy); all others are RMSE.
-HIGHER_IS_BETTER = tuple(f.model_name for f in FEEDS.values() if f.best_mode == "max")
-
 
 # Appends to one registry folder from concurrent training threads are serialised.
 _APPEND_LOCK = threading.Lock()
@@ -74,7 +71,8 @@ def best_runs(runs: DataFrame) -> DataFrame:
     win; copies of a run are one run. One aggregation, combined map-side.
     """
     usable = runs.where(F.col("stat").isNotNull() & ~F.isnan("stat"))
-    higher = F.col("model_name").isin(list(HIGHER_IS_BETTER))
+    # Accuracy is better when higher; all other metrics are RMSE.
+    higher = F.col("model_name").isin([f.model_name for f in FEEDS.values() if f.best_mode == "max"])
     rank_key = F.struct(
         F.when(higher, -F.col("stat")).otherwise(F.col("stat")).alias("k"),
         (-F.col("timestamp")).alias("t"),
@@ -83,7 +81,7 @@ def best_runs(runs: DataFrame) -> DataFrame:
         F.col("stat").alias("s"),
     )
     best = usable.groupBy("model_name").agg(F.min(rank_key).alias("_b"))
-    mode = F.when(F.col("model_name").isin(list(HIGHER_IS_BETTER)), F.lit("max")).otherwise(F.lit("min"))
+    mode = F.when(higher, F.lit("max")).otherwise(F.lit("min"))
     return best.select(
         "model_name", mode.alias("mode"), F.col("_b.p").alias("model_path"),
         F.col("_b.ts").alias("timestamp"), F.col("_b.s").alias("stat"),

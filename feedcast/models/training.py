@@ -72,12 +72,12 @@ def train(data: DataFrame, task: str, estimator=None, seed: int = DEFAULT_SEED,
     """
     if task not in ("classify", "regress"):
         raise ValueError(f"unknown task {task!r}")
-    t0 = time.time()
     if holdout_from is None:
         tagged = hash_split(data, seed, train_share, col="_split")
     else:
         tagged = time_split(data, holdout_from, col="_split")
     tagged = _materialise(tagged)
+    t0 = time.time()
     train_side = tagged.where(F.col("_split") == "train").drop("_split")
     test_side = tagged.where(F.col("_split") == "test").drop("_split")
     if train_side.isEmpty():
@@ -116,11 +116,12 @@ def load_model(path: str) -> PipelineModel:
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Transform with a fitted pipeline; a decoded class label replaces ``prediction``."""
-    out = model.transform(features)
-    if "predictedLabel" in out.columns:
-        out = out.withColumn("prediction", F.col("predictedLabel"))
-    return out
+    """Forecasts of a fitted pipeline in ``prediction``: label text from classifiers, else numbers."""
+    scored = model.transform(features)
+    last = model.stages[-1]
+    if not isinstance(last, IndexToString):
+        return scored
+    return scored.drop("prediction").withColumnRenamed(last.getOutputCol(), "prediction")
 
 
 def train_and_register(spark: SparkSession, spec: FeedSpec, data: DataFrame, model_root: str, registry_path: str,

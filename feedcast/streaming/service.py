@@ -10,6 +10,7 @@ state compatible with its checkpoint.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from feedcast.sources.messages import message_stream
 from feedcast.sources.sinks import append_stream, drain
 from feedcast.streaming.scoring import best_models, score_all_feeds
 
+_log = logging.getLogger(__name__)
+
 
 def score_with_best_models(spark: SparkSession, source_path: str, registry_path: str, sink: str,
                            checkpoint: str, feeds=tuple(FEEDS)) -> dict[str, str]:
@@ -45,14 +48,17 @@ def run_training_service(spark: SparkSession, tables_dir: str, registry_path: st
                          passes: int | None = None, now: int | None = None) -> None:
     """Start a training pass once per period (``passes`` bounds the count).
 
-    Each pass trains on the history before the clock, or before ``now`` when
+    A pass that fails is logged, and the service goes on. Each pass trains on the history before the clock, or before ``now`` when
     given (for example to rebuild models of an archived snapshot).
     """
     done = 0
     while passes is None or done < passes:
         started = time.time()
         as_of = int(started) if now is None else int(now)
-        retrain_feeds(spark, tables_dir, feeds, as_of, model_root, registry_path).collect()
+        try:
+            retrain_feeds(spark, tables_dir, feeds, as_of, model_root, registry_path)
+        except Exception:
+            _log.exception("a training pass failed; the next one starts as planned")
         done += 1
         if passes is not None and done >= passes:
             break
