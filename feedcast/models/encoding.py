@@ -41,26 +41,20 @@ def category_text(cats: list[str]) -> SQLTransformer:
 
 
 def feature_stages(cats: list[str], nums: list[str], features_col: str = "features") -> list:
-    """Indexer, encoder, assemblers and scaler producing ``features_col``."""
-    stages, parts = [], []
-    if cats:
-        stages.append(category_text(cats))
-        indexer = StringIndexer(inputCols=[f"{c}_text" for c in cats], outputCols=[f"{c}_index" for c in cats],
-                                handleInvalid="keep", stringOrderType="frequencyDesc")
-        encoder = OneHotEncoder(inputCols=indexer.getOutputCols(), outputCols=[f"{c}_vector" for c in cats])
-        stages += [indexer, encoder,
-                   VectorAssembler(inputCols=encoder.getOutputCols(), outputCol="categorical_features",
-                                   handleInvalid="skip")]
-        parts.append("categorical_features")
-    if nums:
-        stages += [VectorAssembler(inputCols=nums, outputCol="numeric_features", handleInvalid="skip"),
-                   StandardScaler(inputCol="numeric_features", outputCol="numeric_scaled",
-                                  withMean=False, withStd=True)]
-        parts.append("numeric_scaled")
-    if not parts:
+    """Stages producing ``features_col``: indicators of each category, then each number by its deviation."""
+    if not cats and not nums:
         raise ValueError("no feature columns: need at least one text or numeric column besides the label")
-    stages.append(VectorAssembler(inputCols=parts, outputCol=features_col, handleInvalid="skip"))
-    return stages
+    stages, inputs = [], []
+    if nums:
+        stages += [VectorAssembler(inputCols=nums, outputCol="numbers", handleInvalid="skip"),
+                   StandardScaler(inputCol="numbers", outputCol="numbers_scaled", withMean=False)]
+    if cats:
+        texts, codes, inputs = ([f"{c}_{kind}" for c in cats] for kind in ("text", "index", "vector"))
+        stages += [category_text(cats),
+                   StringIndexer(inputCols=texts, outputCols=codes, handleInvalid="keep"),
+                   OneHotEncoder(inputCols=codes, outputCols=inputs)]
+    inputs = [*inputs, "numbers_scaled"] if nums else inputs
+    return [*stages, VectorAssembler(inputCols=inputs, outputCol=features_col)]
 
 
 def fit_features(df: DataFrame, label: str = "target", exclude=()):
