@@ -4,7 +4,7 @@
     python -m feedcast run air_training_set --tables /data/feeds --out /data/out/air_training_set
     python -m feedcast run bike_history --tables /data/feeds --param station_id=42000017 --show 20
 
-``--param name=value`` passes keyword arguments (integers are converted).
+``--param name=value`` passes keyword arguments (as integers where the job declares them).
 ``--out`` writes the result as Parquet (the folder must not exist yet);
 ``--show`` prints rows instead.
 """
@@ -33,11 +33,10 @@ def jobs() -> dict:
     return out
 
 
-def _value(text: str):
-    try:
-        return int(text)
-    except ValueError:
-        return text
+def _value(job, name: str, text: str):
+    """A parameter's text, as an integer if the job declares one."""
+    declared = inspect.signature(job).parameters.get(name)
+    return int(text) if declared is not None and "int" in str(declared.annotation) else text
 
 
 def main(argv=None) -> int:
@@ -64,7 +63,7 @@ def main(argv=None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"feedcast-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables, **{k: _value(v) for k, v in kwargs.items()})
+    result = registry[args.job](spark, args.tables, **{k: _value(registry[args.job], k, v) for k, v in kwargs.items()})
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:

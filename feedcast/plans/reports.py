@@ -67,8 +67,8 @@ FROM predictions WHERE source_name IN ('bikes', 'queues')
 def default_report_range(spark: SparkSession, tables_dir: str, today: str = DEFAULT_REPORT_DAY,
                          start: int | None = None, end: int | None = None) -> DataFrame:
     """Air readings between local midnight seven days ago and local midnight yesterday."""
-    if start is None or end is None:
-        start, end = report_range(today)
+    usual = report_range(today)
+    start, end = usual[0] if start is None else start, usual[1] if end is None else end
     check_range(start, end)
     df = time_range(read_table(spark, tables_dir, AIR.table), start, end)
     return df.select("name", "timestamp", F.lit(start).cast("long").alias("from_ts"),
@@ -326,8 +326,13 @@ FROM t
 
 # --- feed statistics -----------------------------------------------------------------------
 
-def compute_feed_stats(spark: SparkSession, tables_dir: str, feeds=tuple(FEEDS)) -> DataFrame:
-    parts = [stats.daily_feed_stats(read_table(spark, tables_dir, FEEDS[f].table), FEEDS[f]) for f in feeds]
+def compute_feed_stats(spark: SparkSession, tables_dir: str, feeds=None, start: int | None = None,
+                       end: int | None = None) -> DataFrame:
+    """Daily statistics of the chosen feeds; only readings with ``start <= timestamp < end`` are read."""
+    parts = []
+    for spec in (FEEDS[f] for f in (feeds or FEEDS)):
+        readings = time_range(read_table(spark, tables_dir, spec.table), None if start is None else start - 1, end)
+        parts.append(stats.daily_feed_stats(readings, spec))
     return stats.all_feed_stats(parts)
 
 
@@ -382,9 +387,10 @@ ENTITY_DAILY_STATS_SQL = " UNION ALL ".join(
 def feed_stats_range(spark: SparkSession, tables_dir: str, module: str | None = None,
                      start: int = FROM, end: int = TO) -> DataFrame:
     """A feed's daily statistics rows with ``start < timestamp0 < end``."""
-    feeds = tuple(FEEDS) if module is None else (module,)
-    df = time_range(compute_feed_stats(spark, tables_dir, feeds), start, end, "timestamp0")
-    return df
+    check_range(start, end)
+    # A day that starts within the range may end up to a day after it.
+    days = compute_feed_stats(spark, tables_dir, module and (module,), start, end + stats.DAY_SECONDS)
+    return time_range(days, start, end, "timestamp0")
 
 
 FEED_STATS_RANGE_SQL = f"SELECT * FROM ({FEED_STATS_SQL}) WHERE timestamp0 > {FROM} AND timestamp0 < {TO}"
