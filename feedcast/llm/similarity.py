@@ -1,8 +1,9 @@
 """Groups of documents that share most of their word shingles, found exactly.
 
 Two sets link if their overlap is at least three quarters of their union. Candidates come from an
-order of all shingles in which frequent ones are last: sets that link must share one of
-the first quarter of their shingles. Among the sets that share one,
+order of all shingles in which frequent ones are last: sets that link share one of the
+first quarter of their shingles, and an eighth of their size among the first three eighths. Sets
+that share less than that with all others together are done. Among the rest,
 
 1. each is compared with the hub it shares most with, and links merge into components;
 2. what still spans several components is laid out in tiles by size. Within a tile,
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def _linked(shared: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return shared * 7 >= (a + b) * 3
 
 
+def _lead(size: np.ndarray) -> np.ndarray:
+    """How many of its first shingles a set needs so that it shares one with each set it links with."""
+    return np.where(size > 0, size - -(-3 * size // 4) + 1, 0)
+
+
 def _shingles(texts: pa.Array) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; fewer words than a shingle has count as one."""
     words = Words(texts, SPACED_LOWER)
@@ -101,7 +108,8 @@ _SENT = pa.schema([("range", pa.int32()), ("keys", pa.binary()), ("owners", pa.b
 def _key_sender(ranges: int):
     """Arrow function: the leading shingles of each set, packed by hash range.
 
-    Frequent shingles are known to be shared; they are sent along to any range and not gathered.
+    Each further shingle beyond ``_lead`` is one more that linked sets share. Frequent shingles are known to
+    be shared; they go to a range by their set and are not gathered.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,22 +117,23 @@ def _key_sender(ranges: int):
             node, first = np.unique(batch.column("node").to_numpy(), return_index=True)
             size = batch.column("size").to_numpy()[first]
             rare, packed = batch.column("rare").to_numpy()[first], batch.column("shingles")
-            lead = np.where(size > 0, size - -(-3 * size // 4) + 1, 0)
+            lead = _lead(size) + size // 8
             if not lead.sum():
                 continue
             keys = np.concatenate([_unpacked(packed[int(i)].as_py())[:n] for i, n in zip(first, lead) if n])
             owner = np.repeat(np.arange(len(node)), lead)
             place = np.arange(len(keys)) - np.repeat(np.cumsum(lead) - lead, lead)
             frequent = place >= rare[owner]
-            bins = np.where(frequent, owner % ranges + ranges, (keys * np.uint64(ranges) >> np.uint64(SHINGLE_BITS)).astype(np.int64))
+            bins = np.where(frequent, (node.view(np.uint64) % np.uint64(ranges)).astype(np.int64)[owner] + ranges,
+                            (keys * np.uint64(ranges) >> np.uint64(SHINGLE_BITS)).astype(np.int64))
             order = np.lexsort((keys, bins))
-            keys, owner, bins = keys[order], owner[order], bins[order]
+            keys, owner, bins, first_quarter = keys[order], owner[order], bins[order], (place < _lead(size)[owner])[order]
             cuts = np.flatnonzero(np.r_[True, bins[1:] != bins[:-1], True])
             rows = []
             for low, high in zip(cuts[:-1], cuts[1:]):
                 used, local = np.unique(owner[low:high], return_inverse=True)
                 rows.append({"range": int(bins[low] % ranges), "keys": pack(np.diff(keys[low:high], prepend=np.uint64(0))),
-                             "owners": pack(local.astype(np.int32)), "nodes": node[used].tobytes(),
+                             "owners": pack((local * 2 + first_quarter[low:high]).astype(np.int32)), "nodes": node[used].tobytes(),
                              "sizes": pack(size[used].astype(np.int32)), "settled": bool(bins[low] >= ranges)})
             yield pa.RecordBatch.from_pylist(rows, schema=_SENT)
 
@@ -133,28 +142,28 @@ def _key_sender(ranges: int):
 
 def _key_matcher(table: pa.Table) -> pa.Table:
     """Over one hash range: the sets of each shingle that more than one set leads with."""
-    parts: dict[bool, list] = {True: [], False: []}
-    for row in table.to_pylist():
-        local = unpack(row["owners"], np.int32)
-        parts[row["settled"]].append((_unpacked(row["keys"]).astype(np.int64), np.frombuffer(row["nodes"], np.int64)[local],
-                                      unpack(row["sizes"], np.int32)[local]))
-    found = parts[True]
-    if parts[False]:
-        key, node, size = (np.concatenate(x) for x in zip(*parts[False]))
+    found = []
+    for settled in (True, False):
+        rows = table.filter(pc.equal(table.column("settled"), settled)).to_pylist()
+        if not rows:
+            continue
+        owners = [unpack(row["owners"], np.int32) for row in rows]
+        key = np.concatenate([_unpacked(row["keys"]).astype(np.int64) for row in rows])
+        node = np.concatenate([np.frombuffer(row["nodes"], np.int64)[local >> 1] for row, local in zip(rows, owners)])
+        size = np.concatenate([unpack(row["sizes"], np.int32)[local >> 1] for row, local in zip(rows, owners)])
+        early = np.concatenate(owners) & 1 > 0
         order = np.lexsort((node, key))
-        key, node, size = key[order], node[order], size[order]
-        new = np.r_[True, (key[1:] != key[:-1]) | (node[1:] != node[:-1])]
-        key, node, size = key[new], node[new], size[new]
-        same = np.r_[False, key[1:] == key[:-1], False]
-        shared = same[1:] | same[:-1]
-        found = [*found, (key[shared], node[shared], size[shared])]
-    key, node, size = (np.concatenate(x) for x in zip(*found))
-    return pa.table({"key": key, "node": node, "size": size.astype(np.int64)})
+        order = order[np.r_[True, (np.diff(key[order]) != 0) | (np.diff(node[order]) != 0)]]
+        if not settled:
+            same = np.r_[False, np.diff(key[order]) == 0, False]
+            order = order[same[1:] | same[:-1]]
+        found.append((key[order], node[order], size[order].astype(np.int64), early[order]))
+    return pa.table(dict(zip(("key", "node", "size", "early"), (np.concatenate(x) for x in zip(*found)))))
 
 
 def _bits(size: int) -> int:
-    """Length of the bitmap of a set: a power of two, 2 to 4 bits for each shingle."""
-    return max(64, 1 << int(2 * size - 1).bit_length())
+    """Length of the bitmap of a set: a power of two, 8 to 16 bits for each shingle."""
+    return max(64, 1 << int(8 * size - 1).bit_length())
 
 
 def _bitmap(found: np.ndarray, bits: int) -> np.ndarray:
@@ -267,6 +276,10 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(both.select("a", "b", "one", "other").mapInArrow(_verifier, "a long, b long"), "links")
 
 
+# The smallest size of a set that can link with one of the given size, in SQL.
+_PARTNER = "((3 * size + 3) div 4)"
+
+
 def _size_ok(a: str, b: str):
     return F.least(a, b) * 4 >= F.greatest(a, b) * 3
 
@@ -286,23 +299,36 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sets = stored(texts.mapInArrow(_set_builder(frequent), "doc_id long, node long, size long, rare int, shingles binary"),
                   "shingle-sets")
     filled = sets.where("size > 0").select("node", "size", "rare", "shingles")
-    shared = stored(filled.mapInArrow(_key_sender(ranges), "range int, keys binary, owners binary, nodes binary, "
-                                      "sizes binary, settled boolean")
-                    .groupBy("range").applyInArrow(_key_matcher, "key long, node long, size long").distinct(), "shared-shingles")
-
-    hubs = shared.groupBy("key").agg(F.min(F.struct("node", "size")).alias("hub"))
+    shared = (filled.mapInArrow(_key_sender(ranges), "range int, keys binary, owners binary, nodes binary, sizes binary, settled boolean")
+              .groupBy("range").applyInArrow(_key_matcher, "key long, node long, size long, early boolean"))
+    # A set that links has a partner of at least three quarters of its size, and shares an eighth of that.
+    shared = stored(shared.groupBy("node", "size").agg(F.collect_list(F.struct("key", "early")).alias("keys"))
+                    .where(F.size("keys") >= F.expr(f"1 + {_PARTNER} div 8")).select("node", "size", F.inline("keys")), "shared-shingles")
+
+    # The hub of a shingle is the set whose shingles most others have: copies resemble their original more than each other.
+    spread = shared.join(shared.groupBy("key").agg(F.count("*").alias("sets")), "key")
+    central = spread.groupBy("node").agg((F.sum("sets") / F.first("size")).alias("weight"))
+    hubs = shared.join(central, "node").groupBy("key").agg(F.max(F.struct("weight", "node", "size")).alias("hub"))
     nearest = (shared.join(hubs, "key").where((F.col("node") != F.col("hub.node")) & _size_ok("size", "hub.size"))
-               .groupBy("node", F.col("hub.node").alias("hub")).count()
+               .groupBy("node", F.col("hub.node").alias("hub")).agg(F.count("*").alias("count"), F.first(F.least("size", "hub.size")).alias("least"))
+               .where("count >= 1 + least div 8")
                .groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
     links = _links(nearest.select(F.col("hub").alias("a"), F.col("node").alias("b")), filled)
     labels = components(links)
 
     labelled = stored(shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "labelled-shingles")
-    open_keys = (labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+    mixed_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
+    # Sets that link across components share as much among these shingles alone.
+    open_rows = stored(labelled.join(mixed_keys, "key").groupBy("node", "size", "label")
+                       .agg(F.collect_list(F.struct("key", "early")).alias("keys"))
+                       .where(F.size("keys") >= F.expr(f"1 + {_PARTNER} div 8"))
+                       .select("node", "size", "label", F.inline("keys")).where("early").drop("early"), "open-shingles")
+    # Of the shingles that the same sets lead with, one will do.
+    one_each = (open_rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
                                              F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members"))
-                 .where("low != high").groupBy("members").agg(F.min("key").alias("key")))
+                .where("low != high").groupBy("members").agg(F.min("key").alias("key")).select("key"))
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(4 / 3))).cast("int")
-    rows = labelled.join(open_keys.select("key"), "key").withColumn("band", band)
+    rows = open_rows.join(one_each, "key").withColumn("band", band)
     left = stored(rows.select("node", "size", "label", F.explode(F.array(
         F.struct(F.xxhash64("key", "band").alias("tile"), F.lit(True).alias("home")),
         F.struct(F.xxhash64("key", F.col("band") - 1).alias("tile"), F.lit(False).alias("home")))).alias("at"))
