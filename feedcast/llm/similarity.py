@@ -30,10 +30,11 @@ from feedcast.llm.words import SPACED_LOWER, Words, mix, slices, window_hashes
 
 SHINGLE = 5
 SHINGLE_BITS = 40
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 FREQUENT = 64
 MOST_FREQUENT = 1_000_000
 PAIR_BUFFER = 1 << 20
+COMPARED_BYTES = 8 << 20
 
 
 def _linked(shared: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -201,8 +202,9 @@ def _compare(tile: pa.Table, block: int = 256) -> Iterator[tuple[np.ndarray, np.
         rows = slice(low, min(low + block, int(home.sum())))
         i, j = np.nonzero((label[rows, None] != label[None, low:]) & (np.arange(low, rows.stop)[:, None] < np.arange(low, len(node)))
                           & _linked(np.minimum(size[rows, None], size[None, low:]), size[rows, None], size[None, low:]))
-        for at in range(0, len(i), 1 << 16):
-            a, b = i[at: at + (1 << 16)] + low, j[at: at + (1 << 16)] + low
+        step = max(1, COMPARED_BYTES // width)
+        for at in range(0, len(i), step):
+            a, b = i[at: at + step] + low, j[at: at + step] + low
             most = np.minimum(size[a] - np.bitwise_count(bits[a] & ~bits[b]).sum(axis=1, dtype=np.int64),
                               size[b] - np.bitwise_count(bits[b] & ~bits[a]).sum(axis=1, dtype=np.int64))
             close = _linked(most, size[a], size[b])
