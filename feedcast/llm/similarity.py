@@ -142,7 +142,7 @@ def _key_sender(ranges: int):
 
 
 def _key_matcher(table: pa.Table) -> pa.Table:
-    """Over one hash range: the sets of each shingle that more than one set leads with."""
+    """Over one hash range: the sets of each shingle that more than one set leads with, and how many it has here."""
     found = []
     for settled in (True, False):
         rows = table.filter(pc.equal(table.column("settled"), settled)).to_pylist()
@@ -158,13 +158,14 @@ def _key_matcher(table: pa.Table) -> pa.Table:
         if not settled:
             same = np.r_[False, np.diff(key[order]) == 0, False]
             order = order[same[1:] | same[:-1]]
-        found.append((key[order], node[order], size[order].astype(np.int64), early[order]))
-    return pa.table(dict(zip(("key", "node", "size", "early"), (np.concatenate(x) for x in zip(*found)))))
+        _, at, sets = np.unique(key[order], return_inverse=True, return_counts=True)
+        found.append((key[order], node[order], size[order].astype(np.int64), early[order], sets[at]))
+    return pa.table(dict(zip(("key", "node", "size", "early", "sets"), (np.concatenate(x) for x in zip(*found)))))
 
 
 def _bits(size: int) -> int:
-    """Length of the bitmap of a set: a power of two, 8 to 16 bits for each shingle."""
-    return max(64, 1 << int(8 * size - 1).bit_length())
+    """Length of the bitmap of a set: a power of two, 4 to 8 bits for each shingle."""
+    return max(64, 1 << int(4 * size - 1).bit_length())
 
 
 def _bitmap(found: np.ndarray, bits: int) -> np.ndarray:
@@ -302,15 +303,15 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                   "shingle-sets")
     filled = sets.where("size > 0").select("node", "size", "rare", "shingles")
     shared = (filled.mapInArrow(_key_sender(ranges), "range int, keys binary, owners binary, nodes binary, sizes binary, settled boolean")
-              .groupBy("range").applyInArrow(_key_matcher, "key long, node long, size long, early boolean"))
+              .groupBy("range").applyInArrow(_key_matcher, "key long, node long, size long, early boolean, sets long"))
     # A set that links has a partner of at least three quarters of its size, and shares an eighth of that.
-    shared = stored(shared.groupBy("node", "size").agg(F.collect_list(F.struct("key", "early")).alias("keys"))
-                    .where(F.size("keys") >= F.expr(f"1 + {_PARTNER} div 8")).select("node", "size", F.inline("keys")), "shared-shingles")
+    shared = stored(shared.groupBy("node", "size").agg(F.collect_list(F.struct("key", "early")).alias("keys"),
+                                                    (F.sum("sets") / F.col("size")).cast("float").alias("weight"))
+                    .where(F.size("keys") >= F.expr(f"1 + {_PARTNER} div 8"))
+                    .select("node", "size", "weight", F.inline("keys")), "shared-shingles")
 
     # The hub of a shingle is the set whose shingles most others have: copies resemble their original more than each other.
-    spread = shared.join(shared.groupBy("key").agg(F.count("*").alias("sets")), "key")
-    central = spread.groupBy("node").agg((F.sum("sets") / F.first("size")).alias("weight"))
-    hubs = shared.join(central, "node").groupBy("key").agg(F.max(F.struct("weight", "node", "size")).alias("hub"))
+    hubs = shared.groupBy("key").agg(F.max(F.struct("weight", "node", "size")).alias("hub"))
     nearest = (shared.join(hubs, "key").where((F.col("node") != F.col("hub.node")) & _size_ok("size", "hub.size"))
                .groupBy("node", F.col("hub.node").alias("hub")).agg(F.count("*").alias("count"), F.first(F.least("size", "hub.size")).alias("least"))
                .where("count >= 1 + least div 8")
@@ -318,7 +319,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     links = _links(nearest.select(F.col("hub").alias("a"), F.col("node").alias("b")), filled)
     labels = components(links)
 
-    labelled = stored(shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "labelled-shingles")
+    labelled = stored(shared.drop("weight").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "labelled-shingles")
     mixed_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
     # Sets that link across components share as much among these shingles alone.
     open_rows = stored(labelled.join(mixed_keys, "key").groupBy("node", "size", "label")
