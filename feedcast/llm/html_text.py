@@ -1,9 +1,11 @@
 """Main text of web pages by two passes of block rules.
 
-The first pass decides blocks from their own features: text in page furniture or made
-mostly of links is out, longer text with the share of stop words that running prose
-has is in. Short or unclear blocks stay open. In the second pass each open block takes the
-verdict of its nearest decided neighbour in the same part of the page.
+A page with an ``article`` or ``main`` element says itself what its text is: all of that element
+but the page furniture in it. On other pages the first pass decides blocks from their own features: text in
+page furniture or made mostly of links is out; longer text is in if it has the share of stop words that
+running prose has or, as its language may have other stop words, few links. Short or unclear blocks stay open.
+In the second pass each open block takes the verdict of its nearest decided neighbour in the same part of the
+page. If no block is text by itself, the open ones are judged together.
 """
 
 from __future__ import annotations
@@ -119,29 +121,40 @@ def blocks(page: str) -> list[Block]:
     return [block for block in done if block.text]
 
 
-def verdict(block: Block, min_chars: int = 70, min_stop_share: float = 0.2, max_link_share: float = 0.5) -> bool | None:
+def _is_long(text: str, least: int = 70) -> bool:
+    """Whether a text has ``least`` bytes of letters: scripts that say more with a letter use more bytes for it."""
+    return len("".join(filter(str.isalpha, text)).encode()) >= least
+
+
+def verdict(block: Block, min_chars: int = 70, min_stop_share: float = 0.2, max_link_share: float = 0.5,
+            max_prose_link_share: float = 0.2) -> bool | None:
     """Whether a block is main text by its own features; None if they don't tell."""
-    if block.furniture or block.linked > max_link_share * sum(map(len, block.pieces)):
+    size = sum(map(len, block.pieces))
+    if block.furniture or block.linked > max_link_share * size:
         return False
     words = block.text.lower().split()
     if len(block.text) >= min_chars and sum(word in STOP_WORDS for word in words) >= min_stop_share * len(words):
         return True
-    return None
+    return True if block.linked <= max_prose_link_share * size and _is_long(block.text, min_chars) else None
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, blocks joined by one space; empty if there is none.
 
-    If the page has an ``article`` or ``main`` element with text, text outside is out. An open block with equally near neighbours
-    takes the following one's verdict, as headings do; without any decided neighbour it is in
-    if it lies in an article.
+    If the page has an ``article`` or ``main`` element with text, that is the article, without furniture. Elsewhere an
+    open block with equally near neighbours takes the following one's verdict, as headings do.
     """
-    found = blocks(page or "")
-    framed = any(block.in_article and not block.furniture for block in found)
-    first = [False if framed and not block.in_article else verdict(block) for block in found]
-    kept, before, after = [], [], [None] * len(found)
+    found = [block for block in blocks(page or "") if not block.furniture]
+    framed = [block.text for block in found if block.in_article]
+    if framed:
+        return " ".join(framed)
+    first = [verdict(block) for block in found]
+    if True not in first:
+        together = " ".join(block.text for block, good in zip(found, first) if good is None)
+        return together if _is_long(together) else ""
+    kept, after = [], [None] * len(found)
     for i in range(len(found) - 1, -1, -1):
-        if not found[i].furniture and first[i] is not None:
+        if first[i] is not None:
             after[i] = i
         elif i + 1 < len(found) and found[i + 1].part == found[i].part:
             after[i] = after[i + 1]
@@ -151,8 +164,8 @@ def main_text(page: str | None) -> str:
         good = first[i]
         if good is None:
             near = [j for j in (after[i], last) if j is not None]
-            good = first[min(near, key=lambda j: abs(j - i))] if near else block.in_article
-        elif not block.furniture:
+            good = bool(near) and first[min(near, key=lambda j: abs(j - i))]
+        else:
             last = i
         if good:
             kept.append(block.text)

@@ -5,6 +5,8 @@ from feedcast.llm.html_text import extract_text, main_text
 # Made-up sentences that read like prose.
 PROSE = "The history of the town is told by the people who lived in it and wrote about it for years."
 MORE = "Most of the records were lost in a fire, but some of them are kept in the archive."
+POLISH = "Historia miasta znana jest dzięki mieszkańcom, którzy przez lata spisywali swoje wspomnienia."
+LINKS = "<p><a href=1>Read more</a></p>"
 
 
 @pytest.mark.parametrize("page, text", [
@@ -23,6 +25,17 @@ def test_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    (f"<article><p>{POLISH}</p>{LINKS}<p>{POLISH}</p></article>", f"{POLISH} Read more {POLISH}"),
+    (f"<main><p>One line.</p>{LINKS}<p>1 | 2</p><nav>Home</nav></main>", "One line. Read more 1 | 2"),
+    (f"<h1>Miasto</h1><p>{POLISH}</p>{LINKS}", f"Miasto {POLISH}"),
+    ("<p>这座城市的历史由生活在其中的人们讲述，他们多年来一直在书写它。</p>" + LINKS, "这座城市的历史由生活在其中的人们讲述，他们多年来一直在书写它。"),
+    (LINKS + "<p>Short lines make a poem.</p>" * 5 + LINKS, " ".join(["Short lines make a poem."] * 5)),
+])
+def test_articles_in_other_languages_or_short_paragraphs_are_whole(page, text):
+    assert main_text(page) == text
+
+
 def test_table_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", f"<p>{PROSE}</p>", 5), (1, None, None, 6)], "page_id long, url string, html string, text int")
     got = [tuple(r) for r in extract_text(pages).sort("url").collect()]
