@@ -1,21 +1,24 @@
 """License notices in documents, found by MinHash over overlapping windows of text.
 
-Each notice to look for is a set of five-word shingles. Windows a little longer than the notice, a quarter of its
+Each notice to look for is a set of five-word shingles. Windows a quarter longer than the notice, a quarter of its
 length apart, cover a document, so that some window holds all of it. A window and a notice meet in a band if
-the smallest of their shingles, under the band's own order, is the same. A notice that stands whole in a window is at least
-0.8 of its shingles: 8 bands miss it with probability 0.2 ** 8. What meets is checked exactly: the window
-must contain three quarters of the notice's shingles.
+the smallest of their shingles, under the band's own order, is the same. What meets is checked exactly: the window
+must contain three quarters of the notice's shingles. Such a window shares at least half of all shingles that it and the notice
+have, so 20 bands miss it with a probability of at most 0.5 ** 20. Notices of fewer than four shingles have to stand whole in a
+window of their own length, which no band misses.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-BANDS = 8
+BANDS = 20
+BLOCK = 256
 CONTAINED = 0.75
 
 # Notices by the SPDX name of their license.
@@ -48,26 +51,26 @@ def _shingles(text: str) -> Column:
 
 
 def _smallest(shingles: Column) -> Column:
-    """The MinHash of a set in each band; a band orders hashes by their bits, some of them flipped."""
-    flips = [(0x9E3779B97F4A7C15 * (band + 1)) % (1 << 63) for band in range(BANDS)]
-    return F.transform(F.array(*map(F.lit, flips)), lambda flip: F.array_min(
-        F.transform(shingles, lambda shingle: shingle.bitwiseXOR(flip))).bitwiseXOR(flip))
+    """In each band, the place of a set's first shingle in the band's order, and that shingle."""
+    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: _with(
+        F.array_min(F.transform(shingles, lambda shingle: F.struct(F.xxhash64(shingle, band).alias("least"), shingle.alias("shingle")))),
+        lambda first: F.struct(band.alias("band"), first["least"].alias("least"), first["shingle"].alias("shingle"))))
 
 
-def _longs(values: list[int]) -> Column:
-    return F.array(*map(F.lit, values)).cast("array<bigint>")
+def _constant(value: list, kind: str) -> Column:
+    """A nested value as one constant."""
+    return F.from_json(F.lit(json.dumps({"value": value})), f"value {kind}")["value"]
 
 
-def _contained(found: Column, shingles: list[int], smallest: list[int]) -> Column:
+def _contained(found: Column, notice: Column) -> Column:
     """The largest share of a notice's shingles that a window retrieved by its bands contains; null if none is."""
-    step = max(1, len(shingles) // 4)
-    bands, notice = _longs(smallest), _longs(shingles)
-    windows = F.transform(F.sequence(F.lit(1), F.size(found), F.lit(step)), lambda at: F.slice(found, at, len(shingles) + step))
+    size = F.size(notice["shingles"])
+    quarter = F.floor(size / 4).cast("int")
+    windows = F.transform(F.sequence(F.lit(1), F.size(found), F.greatest(quarter, F.lit(1))), lambda at: F.slice(found, at, size + quarter))
     # A window without any of the notice's smallest shingles can't agree in a band.
-    meets = lambda window: F.arrays_overlap(window, bands) & F.exists(
-        F.zip_with(_smallest(window), bands, lambda a, b: a == b), lambda same: same)
-    shares = F.transform(F.filter(windows, meets), lambda window: F.size(F.array_intersect(window, notice)) / len(shingles))
-    return F.when(F.arrays_overlap(found, bands), F.array_max(shares))
+    meets = lambda window: F.arrays_overlap(window, notice["anchors"]) & F.exists(notice["bands"], lambda band: F.array_min(
+        F.transform(window, lambda shingle: F.xxhash64(shingle, band["band"]))) == band["least"])
+    return F.array_max(F.transform(F.filter(windows, meets), lambda window: F.size(F.array_intersect(window, notice["shingles"])) / size))
 
 
 def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, doc_id: str = "doc_id",
@@ -79,16 +82,25 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     """
     known = (docs.sparkSession.createDataFrame([*notices], "license string, notice string")
              .select("license", F.array_distinct(_shingles("notice")).alias("shingles"))
-             .where(F.size("shingles") > 0).withColumn("smallest", _smallest(F.col("shingles"))).collect())
-    by_license: dict[str, list] = {}
-    for row in known:
-        by_license.setdefault(row["license"], []).append((row["shingles"], row["smallest"]))
-    anchors = _longs(sorted({value for row in known for value in row["smallest"]}))
-
-    def named(found: Column) -> Column:
-        return F.array(*[F.struct(F.lit(name).alias("license"), F.array_max(F.array(
-            *[_contained(found, *notice) for notice in own])).alias("contained")) for name, own in by_license.items()])
-
-    licenses = _with(_shingles(text), lambda found: F.when(F.arrays_overlap(found, anchors), named(found)))
-    return (docs.select(F.col(doc_id).alias("doc_id"), F.explode(F.filter(licenses, lambda one: one["contained"] >= CONTAINED)).alias("found"))
+             .where(F.size("shingles") > 0).withColumn("bands", _smallest(F.col("shingles"))).collect())
+    table = _constant([{"license": row["license"], "shingles": row["shingles"], "anchors": sorted({band["shingle"] for band in row["bands"]}),
+                        "bands": [{"band": band["band"], "least": band["least"]} for band in row["bands"]]} for row in known],
+                      "array<struct<license string, shingles array<bigint>, anchors array<bigint>, bands array<struct<band int, least bigint>>>>")
+    anchors = _constant(sorted({band["shingle"] for row in known for band in row["bands"]}), "array<bigint>")
+    longest = max((len(row["shingles"]) for row in known), default=0)
+
+    def named(block: Column) -> Column:
+        """The notices in a part of a document."""
+        return _with(F.array_intersect(block, anchors), lambda hits: F.filter(F.transform(
+            F.filter(table, lambda notice: F.arrays_overlap(hits, notice["anchors"])),
+            lambda notice: F.struct(notice["license"].alias("license"), _contained(block, notice).alias("contained"))),
+            lambda one: one["contained"] >= CONTAINED))
+
+    # Each part goes on until the windows that begin in it end.
+    parts = lambda found: F.transform(F.sequence(F.lit(1), F.size(found), F.lit(BLOCK)), lambda at: F.slice(found, at, BLOCK + 2 * longest))
+    best = lambda all_found: F.transform(F.array_distinct(F.transform(all_found, lambda one: one["license"])), lambda name: F.struct(
+        name.alias("license"), F.array_max(F.transform(F.filter(all_found, lambda one: one["license"] == name), lambda one: one["contained"])).alias("contained")))
+    licenses = _with(_shingles(text), lambda found: F.when(F.arrays_overlap(found, anchors), _with(F.flatten(F.transform(
+        F.filter(parts(found), lambda block: F.arrays_overlap(block, anchors)), named)), best)))
+    return (docs.select(F.col(doc_id).alias("doc_id"), F.explode(licenses).alias("found"))
             .select("doc_id", "found.license", "found.contained"))

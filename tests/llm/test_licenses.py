@@ -17,3 +17,16 @@ def test_finds_notices_anywhere(spark):
         got[row["doc_id"]].add(row["license"])
     assert [got[i] for i in range(len(texts))] == [want for _, want in texts]
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_altered_and_short_notices_are_always_retrieved(spark):
+    rng = random.Random(5)
+    filler = lambda n: " ".join(f"w{rng.randrange(9000)}" for _ in range(n))
+    short = [(f"own-{i}", filler(5 + i % 2)) for i in range(80)]
+    words = ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+             "files to deal in the software without restriction").split()
+    texts = [f"{filler(20)} {notice} {filler(20)}" for _, notice in short]
+    texts += [" ".join([filler(30 + i % 7), *words[:at], "changed", *words[at + 1:], filler(30)]) for i in range(40) for at in range(5, 22)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {(row["doc_id"], row["license"]) for row in find_licenses(docs, (*short, ("MIT", " ".join(words)))).collect()}
+    assert got == {(i, f"own-{i}" if i < 80 else "MIT") for i in range(len(texts))}
