@@ -6,6 +6,9 @@ the smallest of their shingles, under the band's own order, is the same. What me
 must contain three quarters of the notice's shingles. Such a window shares at least half of all shingles that it and the notice
 have, so 20 bands miss it with a probability of at most 0.5 ** 20. Notices of fewer than four shingles have to stand whole in a
 window of their own length, which no band misses.
+
+Versions of a license differ by a word or two. A window that could as well be another license's notice must
+therefore contain a shingle that only its own notice has.
 """
 
 from __future__ import annotations
@@ -16,26 +19,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedcast.llm.license_texts import NOTICES
+
 SHINGLE = 5
 BANDS = 20
 BLOCK = 256
 CONTAINED = 0.75
 
-# Notices by the SPDX name of their license.
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-)
-
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` refers to it."""
@@ -57,6 +47,13 @@ def _smallest(shingles: Column) -> Column:
         lambda first: F.struct(band.alias("band"), first["least"].alias("least"), first["shingle"].alias("shingle"))))
 
 
+def _telling(shingles: list[int], others: list[set[int]]) -> list[list[int]]:
+    """For each other notice that shares enough to be mistaken for this one: the shingles that only this one has."""
+    own = set(shingles)
+    alike = {frozenset(own - other) for other in others if len(own & other) >= CONTAINED * len(own)}
+    return [sorted(only) for only in alike if only]
+
+
 def _constant(value: list, kind: str) -> Column:
     """A nested value as one constant."""
     return F.from_json(F.lit(json.dumps({"value": value})), f"value {kind}")["value"]
@@ -68,7 +65,8 @@ def _contained(found: Column, notice: Column) -> Column:
     quarter = F.floor(size / 4).cast("int")
     windows = F.transform(F.sequence(F.lit(1), F.size(found), F.greatest(quarter, F.lit(1))), lambda at: F.slice(found, at, size + quarter))
     # A window without any of the notice's smallest shingles can't agree in a band.
-    meets = lambda window: F.arrays_overlap(window, notice["anchors"]) & F.exists(notice["bands"], lambda band: F.array_min(
+    meets = lambda window: F.arrays_overlap(window, notice["anchors"]) & F.forall(
+        notice["telling"], lambda only: F.arrays_overlap(window, only)) & F.exists(notice["bands"], lambda band: F.array_min(
         F.transform(window, lambda shingle: F.xxhash64(shingle, band["band"]))) == band["least"])
     return F.array_max(F.transform(F.filter(windows, meets), lambda window: F.size(F.array_intersect(window, notice["shingles"])) / size))
 
@@ -77,15 +75,18 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
                   text: str = "text") -> DataFrame:
     """The licenses that each document names: ``doc_id``, ``license`` and ``contained``, the best match's share of its notice.
 
-    A row per row of ``docs`` and license found. Notices of fewer than five words can't be found; null and
+    A row per row of ``docs`` and license found; one named without its version only if no version of it is. Notices of fewer than five words can't be found; null and
     short texts have none. Documents are read once and never moved.
     """
     known = (docs.sparkSession.createDataFrame([*notices], "license string, notice string")
              .select("license", F.array_distinct(_shingles("notice")).alias("shingles"))
              .where(F.size("shingles") > 0).withColumn("bands", _smallest(F.col("shingles"))).collect())
-    table = _constant([{"license": row["license"], "shingles": row["shingles"], "anchors": sorted({band["shingle"] for band in row["bands"]}),
+    sets = [(row["license"], set(row["shingles"])) for row in known]
+    table = _constant([{"license": row["license"], "shingles": row["shingles"],
+                        "telling": _telling(row["shingles"], [other for name, other in sets if name != row["license"]]),
+                        "anchors": sorted({band["shingle"] for band in row["bands"]}),
                         "bands": [{"band": band["band"], "least": band["least"]} for band in row["bands"]]} for row in known],
-                      "array<struct<license string, shingles array<bigint>, anchors array<bigint>, bands array<struct<band int, least bigint>>>>")
+                      "array<struct<license string, shingles array<bigint>, telling array<array<bigint>>, anchors array<bigint>, bands array<struct<band int, least bigint>>>>")
     anchors = _constant(sorted({band["shingle"] for row in known for band in row["bands"]}), "array<bigint>")
     longest = max((len(row["shingles"]) for row in known), default=0)
 
@@ -100,7 +101,10 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     parts = lambda found: F.transform(F.sequence(F.lit(1), F.size(found), F.lit(BLOCK)), lambda at: F.slice(found, at, BLOCK + 2 * longest))
     best = lambda all_found: F.transform(F.array_distinct(F.transform(all_found, lambda one: one["license"])), lambda name: F.struct(
         name.alias("license"), F.array_max(F.transform(F.filter(all_found, lambda one: one["license"] == name), lambda one: one["contained"])).alias("contained")))
+    # A name without a version says nothing new next to one with it.
+    exact = lambda all_named: F.filter(all_named, lambda one: ~F.exists(
+        all_named, lambda other: F.rlike(other["license"], F.concat(F.lit("^"), one["license"], F.lit("-[0-9]")))))
     licenses = _with(_shingles(text), lambda found: F.when(F.arrays_overlap(found, anchors), _with(F.flatten(F.transform(
-        F.filter(parts(found), lambda block: F.arrays_overlap(block, anchors)), named)), best)))
+        F.filter(parts(found), lambda block: F.arrays_overlap(block, anchors)), named)), lambda all_found: _with(best(all_found), exact))))
     return (docs.select(F.col(doc_id).alias("doc_id"), F.explode(licenses).alias("found"))
             .select("doc_id", "found.license", "found.contained"))

@@ -30,3 +30,30 @@ def test_altered_and_short_notices_are_always_retrieved(spark):
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     got = {(row["doc_id"], row["license"]) for row in find_licenses(docs, (*short, ("MIT", " ".join(words)))).collect()}
     assert got == {(i, f"own-{i}" if i < 80 else "MIT") for i in range(len(texts))}
+
+
+def test_usual_licenses_and_their_versions_are_told_apart(spark):
+    wanted = [
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+        ("Parts are under the GNU General Public License, version 2. Others are under the GNU General Public License, version 3.", {"GPL-2.0", "GPL-3.0"}),
+        ("This work is licensed under the GNU General Public License.", {"GPL"}),
+        ("It is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+         "by the Free Software Foundation; either version 2.1 of the License, or any later version.", {"LGPL-2.1"}),
+        ("Distributed under the GNU Affero General Public License v3.0", {"AGPL-3.0"}),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", {"MPL-2.0"}),
+        ("The code is licensed under the MIT License", {"MIT"}), ("It is available under the ISC license", {"ISC"}),
+        ("SPDX-License-Identifier: BSD-2-Clause", {"BSD-2-Clause"}), ("Licensed under the 3-clause BSD license", {"BSD-3-Clause"}),
+        ("Text is available under the Creative Commons Attribution-ShareAlike 4.0 License", {"CC-BY-SA-4.0"}),
+        ("Licensed under CC BY-SA 3.0", {"CC-BY-SA-3.0"}), ("Licensed under CC BY-NC 4.0.", {"CC-BY-NC-4.0"}),
+        ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are "
+         "met: 1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form must reproduce it in the "
+         "documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "
+         '"AS IS"', {"BSD-2-Clause"}),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(wanted)], "doc_id long, text string")
+    got = {i: set() for i in range(len(wanted))}
+    for row in find_licenses(docs).collect():
+        got[row["doc_id"]].add(row["license"])
+    assert [(text, got[i]) for i, (text, _) in enumerate(wanted)] == wanted
