@@ -21,6 +21,8 @@ from feedcast.llm.words import (
 
 CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol", "other")
 SYMBOLS = b"#*$%&|<>"
+LANGUAGES = 64
+CELLS = 1 << 22
 
 _LINE = np.ones(256, dtype=bool)
 _LINE[10] = False
@@ -122,21 +124,18 @@ class Reference:
     shares: np.ndarray
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
-                        common: int = 50, languages: int = 200) -> list[Reference]:
-    """References of the corpus's most frequent languages, from all its texts.
+def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", common: int = 50) -> list[Reference]:
+    """References of all the corpus's languages, from all its texts.
 
-    Texts without a language count as one more language. The result's size is bounded by
-    ``languages`` times ``common``. Words are counted in each slice of the corpus; rare ones
-    are dropped there, which a common word survives.
+    Texts without a language count as one more language. The result has ``common`` words for each language.
     """
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"), F.col(text).alias("text"))
     counts = (rows.mapInArrow(_reference_counter(6 * common), "lang string, is_word boolean, name string, n long")
               .groupBy("lang", "is_word", "name").agg(F.sum("n").alias("n")))
+    # Spark applies this limit before it moves rows, so a large vocabulary never meets in one task.
     rank = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "name"))
     found: dict[str, dict[bool, dict[str, int]]] = {}
-    for row in counts.withColumn("rank", rank).where(F.col("rank") <= common + 1).orderBy(
-            F.desc("n"), "lang", "name").limit(languages * (common + len(CLASSES) + 1)).toLocalIterator():
+    for row in counts.withColumn("rank", rank).where(F.col("rank") <= common + 1).orderBy("lang", "is_word", "rank").toLocalIterator():
         found.setdefault(row["lang"], {True: {}, False: {}})[row["is_word"]][row["name"]] = row["n"]
     references = []
     for name, parts in found.items():
@@ -159,11 +158,22 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((divergence(p) + divergence(np.broadcast_to(q, p.shape))) / 2, 0, 1))
 
 
+def _word_shares(plain: Words, hashes: np.ndarray, terms: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Share of each of the sorted ``terms`` among the words of the texts from ``low`` to ``high``."""
+    own, sizes = hashes[plain.first[low]: plain.first[high]], plain.counts[low:high]
+    at = np.minimum(np.searchsorted(terms, own), len(terms) - 1)
+    at = np.where(terms[at] == own, at, len(terms)) + np.repeat(np.arange(high - low) * (len(terms) + 1), sizes)
+    counts = np.bincount(at, minlength=(high - low) * (len(terms) + 1)).reshape(high - low, -1)
+    return counts / np.maximum(sizes, 1)[:, None]
+
+
 def _rule_checker(references):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: list[Reference] = references.value
         wanted = [Words(pa.array(r.words, pa.string()), ALPHANUMERIC_LOWER).hashes() for r in known]
-        terms = np.unique(np.concatenate([*wanted, np.empty(0, np.uint64)]))
+        # Languages and texts are compared in blocks, so that many of both need no more memory.
+        blocks = [(np.unique(np.concatenate(wanted[at: at + LANGUAGES])), [*zip(known, wanted)][at: at + LANGUAGES])
+                  for at in range(0, len(known), LANGUAGES)]
         for batch in slices(batches, "text"):
             texts = batch.column("text")
             words = Words(texts, SPACED)
@@ -171,22 +181,21 @@ def _rule_checker(references):
             classes = class_counts(words).astype(float)
             classes /= np.maximum(classes.sum(axis=1, keepdims=True), 1)
             plain = Words(texts, ALPHANUMERIC_LOWER)
-            counts = np.zeros((len(batch), len(terms) + 1))
-            if len(terms):
-                hashes = plain.hashes()
-                at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
-                at = np.where(terms[at] == hashes, at, len(terms))
-                counts = np.bincount(plain.owners() * (len(terms) + 1) + at, minlength=counts.size).reshape(counts.shape)
-            shares = counts / np.maximum(plain.counts, 1)[:, None]
+            hashes = plain.hashes()
             far = np.ones((2, len(batch)))
-            for reference, own in zip(known, wanted):
-                common = shares[:, np.searchsorted(terms, own)]
-                pair = np.stack([jensen_shannon(classes, reference.classes), jensen_shannon(
-                    np.c_[common, np.maximum(0, 1 - common.sum(axis=1))], reference.shares)])
-                # Chance alone puts a short text at a distance: about bins / (8 n), squared, for n words.
-                pair[1] = np.sqrt(np.maximum(0, pair[1] ** 2 - len(reference.shares) / 8 / np.maximum(plain.counts, 1)))
-                nearer = pair.sum(axis=0) < far.sum(axis=0)
-                far = np.where(nearer, pair, far)
+            for terms, block in blocks:
+                step = max(1, CELLS // (len(terms) + 1))
+                for low in range(0, len(batch), step):
+                    high = min(low + step, len(batch))
+                    shares, n_words = _word_shares(plain, hashes, terms, low, high), np.maximum(plain.counts[low:high], 1)
+                    for reference, own in block:
+                        common = shares[:, np.searchsorted(terms, own)]
+                        pair = np.stack([jensen_shannon(classes[low:high], reference.classes), jensen_shannon(
+                            np.c_[common, np.maximum(0, 1 - common.sum(axis=1))], reference.shares)])
+                        # Chance alone puts a short text at a distance: about bins / (8 n), squared, for n words.
+                        pair[1] = np.sqrt(np.maximum(0, pair[1] ** 2 - len(reference.shares) / 8 / n_words))
+                        nearer = pair.sum(axis=0) < far[:, low:high].sum(axis=0)
+                        far[:, low:high] = np.where(nearer, pair, far[:, low:high])
             columns |= {"class_distance": far[0], "word_distance": far[1]}
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns.values())],
                                              ["doc_id", *columns])

@@ -45,6 +45,16 @@ def test_counts_match_brute_force_and_noise_is_rejected(spark):
     assert all(rows[i]["base_failed"] for i in (62, 63, 64, 67))
 
 
+def test_every_language_has_its_whole_reference(spark):
+    # 260 made-up languages of 60 words each; the later ones have fewer texts.
+    texts = [(i * 10 + j, " ".join(f"l{i}w{w}" for w in range(60) for _ in range(60 - w)), f"lang-{i}") for i in range(260) for j in range(1 + (i < 200))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    references = {r.lang: r for r in language_references(docs)}
+    assert len(references) == 260
+    assert all(r.words == [f"l{name[5:]}w{w}" for w in range(50)] for name, r in references.items())
+    assert quality_rules(docs, [*references.values()]).where("word_distance > 0.01").count() == 0
+
+
 def test_distance():
     p, q = np.array([[0.5, 0.5], [1.0, 0.0]]), np.array([0.0, 1.0])
     assert np.allclose(jensen_shannon(p, q)[1], 1)
