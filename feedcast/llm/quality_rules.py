@@ -88,30 +88,23 @@ def repetition_counts(words: Words, texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _reference_counter(top: int):
-    """Arrow function: character classes and the most frequent words of each language in each slice."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words = Words(batch.column("text"), ALPHANUMERIC_LOWER)
-            hashes, classes = words.hashes(), class_counts(words)
-            langs = np.array(batch.column("lang").to_pylist(), dtype=object)
-            rows = []
-            for lang in set(langs):
-                own = langs == lang
-                rows += [(lang, False, name, int(n)) for name, n in zip(CLASSES, classes[own].sum(axis=0))]
-                mine = np.flatnonzero(np.repeat(own, words.counts))
-                rows.append((lang, True, "", len(mine)))
-                _, first, n = np.unique(hashes[mine], return_index=True, return_counts=True)
-                for i in np.argsort(-n, kind="stable")[:top]:
-                    at = mine[first[i]]
-                    word = bytes(words.data[words.begins[at]: words.ends[at]]).lower().decode("utf-8", "replace")
-                    rows.append((lang, True, word, int(n[i])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.string(), pa.bool_(), pa.string(), pa.int64()))],
-                ["lang", "is_word", "name", "n"])
-
-    return count
+def _reference_counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow function: character classes, words in total (under an empty name) and each word of each language in each slice."""
+    for batch in slices(batches, "text"):
+        words = Words(batch.column("text"), ALPHANUMERIC_LOWER)
+        coded = batch.column("lang").dictionary_encode()
+        lang, langs = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+        classes = np.zeros((langs, len(CLASSES)), np.int64)
+        np.add.at(classes, lang, class_counts(words))
+        owner = np.repeat(lang, words.counts)
+        _, first, n = np.unique(mix(words.hashes() + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_counts=True)
+        raw = words.data.tobytes().lower()
+        names = [raw[low:high].decode("utf-8", "replace") for low, high in zip(words.begins[first].tolist(), words.ends[first].tolist())]
+        of = np.r_[np.repeat(np.arange(langs), len(CLASSES)), np.arange(langs), owner[first]]
+        yield pa.RecordBatch.from_arrays(
+            [coded.dictionary.take(pa.array(of)), pa.array(np.arange(len(of)) >= classes.size),
+             pa.array([*CLASSES * langs, *[""] * langs, *names], pa.string()),
+             pa.array(np.r_[classes.ravel(), np.bincount(owner, minlength=langs), n].astype(np.int64))], ["lang", "is_word", "name", "n"])
 
 
 @dataclass
@@ -130,7 +123,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
     Texts without a language count as one more language. The result has ``common`` words for each language.
     """
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"), F.col(text).alias("text"))
-    counts = (rows.mapInArrow(_reference_counter(6 * common), "lang string, is_word boolean, name string, n long")
+    counts = (rows.mapInArrow(_reference_counter, "lang string, is_word boolean, name string, n long")
               .groupBy("lang", "is_word", "name").agg(F.sum("n").alias("n")))
     # Spark applies this limit before it moves rows, so a large vocabulary never meets in one task.
     rank = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "name"))

@@ -55,6 +55,14 @@ def test_every_language_has_its_whole_reference(spark):
     assert quality_rules(docs, [*references.values()]).where("word_distance > 0.01").count() == 0
 
 
+def test_references_do_not_depend_on_partitions(spark):
+    # Each text has 400 words of its own nine times and, twice, one that all texts have.
+    texts = [(i, " ".join([f"own{i}x{w}" for w in range(400)] * 9 + ["shared"] * 2), "en") for i in range(8)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    for parts in (1, 8):
+        assert language_references(docs.repartition(parts))[0].words[0] == "shared"
+
+
 def test_distance():
     p, q = np.array([[0.5, 0.5], [1.0, 0.0]]), np.array([0.0, 1.0])
     assert np.allclose(jensen_shannon(p, q)[1], 1)
