@@ -47,24 +47,29 @@ def _lead(size: np.ndarray) -> np.ndarray:
     return np.where(size > 0, size - -(-3 * size // 4) + 1, 0)
 
 
-def _shingles(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Sorted distinct shingle hashes of each text; fewer words than a shingle has count as one."""
+def _shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """How many distinct shingles each text has, and their sorted distinct short hashes; fewer words than a shingle has count as one.
+
+    Short hashes of a long text can coincide, so the number comes from the full ones.
+    """
     words = Words(texts, SPACED_LOWER)
     hashes = words.hashes()
     shift = np.uint64(64 - SHINGLE_BITS)
-    windows = window_hashes(hashes, SHINGLE) >> shift
+    windows = window_hashes(hashes, SHINGLE)
     for low, high in zip(words.first[:-1], words.first[1:]):
         if high - low >= SHINGLE:
-            yield np.unique(windows[low: high - SHINGLE + 1])
+            full = np.unique(windows[low: high - SHINGLE + 1])
+            short = full >> shift
+            yield len(full), short[np.r_[True, short[1:] != short[:-1]]]
         elif high > low:
-            yield mix(window_hashes(hashes[low:high], high - low) + np.uint64(high - low)) >> shift
+            yield 1, mix(window_hashes(hashes[low:high], high - low) + np.uint64(high - low)) >> shift
         else:
-            yield windows[:0]
+            yield 0, windows[:0]
 
 
 def _repeat_counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        value, n = np.unique(np.concatenate([*_shingles(batch.column("text"))]), return_counts=True)
+        value, n = np.unique(np.concatenate([short for _, short in _shingles(batch.column("text"))]), return_counts=True)
         yield pa.RecordBatch.from_pydict({"shingle": value[n > 1].astype(np.int64), "n": n[n > 1]})
 
 
@@ -82,18 +87,19 @@ def _set_builder(frequent):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = frequent.value
         for batch in slices(batches, "text"):
-            nodes, sizes, rare, packed = [], [], [], []
-            for found in _shingles(batch.column("text")):
+            nodes, counts, sizes, rare, packed = [], [], [], [], []
+            for count, found in _shingles(batch.column("text")):
                 last = np.zeros(len(found), bool)
                 if len(late):
                     last = late[np.minimum(np.searchsorted(late, found), len(late) - 1)] == found
                 nodes.append(int(mix(np.array([mix(found).sum(dtype=np.uint64) + np.uint64(len(found))]))[0].astype(np.int64)))
+                counts.append(count)
                 sizes.append(len(found))
                 rare.append(int(len(found) - last.sum()))
                 packed.append(pack(np.diff(np.r_[found[~last], found[last]], prepend=np.uint64(0))))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rare, pa.int32()),
-                 pa.array(packed, pa.binary())], ["doc_id", "node", "size", "rare", "shingles"])
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rare, pa.int32()),
+                 pa.array(packed, pa.binary())], ["doc_id", "n_shingles", "node", "size", "rare", "shingles"])
 
     return build
 
@@ -299,7 +305,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     ranges = int(max(64, -(-text_volume(docs, text) // RANGE_BYTES)))
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts.select("text")))
-    sets = stored(texts.mapInArrow(_set_builder(frequent), "doc_id long, node long, size long, rare int, shingles binary"),
+    sets = stored(texts.mapInArrow(_set_builder(frequent), "doc_id long, n_shingles long, node long, size long, rare int, shingles binary"),
                   "shingle-sets")
     filled = sets.where("size > 0").select("node", "size", "rare", "shingles")
     shared = (filled.mapInArrow(_key_sender(ranges), "range int, keys binary, owners binary, nodes binary, sizes binary, settled boolean")
@@ -347,6 +353,6 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     labels = components(links.union(more))
     members = sets.join(labels, "node", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), "node", F.when(F.col("size") > 0, F.coalesce("label", "node")).alias("label"))
+        "doc_id", "n_shingles", "node", F.when(F.col("size") > 0, F.coalesce("label", "node")).alias("label"))
     smallest = members.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return members.join(smallest, "label", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -1,7 +1,9 @@
 import random
 import re
 
-from feedcast.llm.similarity import similar_groups
+import pyarrow as pa
+
+from feedcast.llm.similarity import _shingles, similar_groups
 
 
 def expected(rows):
@@ -45,3 +47,9 @@ def test_matches_brute_force(spark):
 
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_text_has_its_exact_number_of_shingles():
+    text = " ".join(map(str, range(3_000_000)))
+    (count, _), = _shingles(pa.array([text]))
+    assert count == 2_999_996
