@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcast.llm import (
-    chat, classifier, html_text, licenses, mixing, phrases, quality_rules, similarity, substrings, tokens,
+    chat, classifier, html_text, importance, licenses, mixing, phrases, quality_rules, similarity, substrings, tokens,
 )
 from feedcast.llm.shared import stored
 from feedcast.session import new_work_dir
@@ -83,6 +83,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.col("mix_size").alias("size"), "source_size", "target", "taken")
 
 
+def importance_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents by how much their words resemble the benchmark's: weight, score and rank of each."""
+    return importance.importance_ranks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licenses that documents name."""
     return licenses.find_licenses(_table(spark, tables_dir, "documents"))
