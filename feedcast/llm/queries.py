@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcast.llm import (
-    chat, classifier, html_text, importance, licenses, mixing, phrases, quality_rules, similarity, substrings, tokens,
+    chat, classifier, html_text, importance, licenses, mixing, phrases, quality_rules, similarity, substrings, tokens, vector_links,
 )
 from feedcast.llm.shared import stored
 from feedcast.session import new_work_dir
@@ -88,6 +88,11 @@ def importance_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return importance.importance_ranks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
 
 
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of the same label that point almost the same way: links and component of each vector."""
+    return vector_links.linked_vectors(_table(spark, tables_dir, "embeddings"))
+
+
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licenses that documents name."""
     return licenses.find_licenses(_table(spark, tables_dir, "documents"))
