@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcast.llm import (
-    chat, classifier, html_text, importance, licenses, mixing, phrases, quality_rules, similarity, substrings, tokens, vector_links,
+    chat, classifier, html_text, importance, licenses, mixing, phrases, quality_rules, similarity, substrings, tokens, vector_links, whitening,
 )
 from feedcast.llm.shared import stored
 from feedcast.session import new_work_dir
@@ -93,6 +93,20 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_links.linked_vectors(_table(spark, tables_dir, "embeddings"))
 
 
+def embedding_whitening(spark: SparkSession, tables_dir: str, components: int = 8) -> DataFrame:
+    """Every embedding on the main directions of all, scaled to variance one: a row for each vector and direction."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit_whitening(vectors, components)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    white = stored(whitening.whiten(vectors, fitted), "whitened")
+    shares = F.array(*[F.lit(float(share)) for share in fitted.variances / (fitted.total or 1)])
+    error = whitening.identity_error(white, len(fitted.variances))
+    return white.select("vec_id", F.lit(fitted.n).cast("long").alias("n"), "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get(shares, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"))
+
+
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licenses that documents name."""
     return licenses.find_licenses(_table(spark, tables_dir, "documents"))
