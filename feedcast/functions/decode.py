@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedcast.feeds import FeedSpec
-from feedcast.functions.numbers import numeric_text, whole_part
+from feedcast.functions.numbers import numeric_text, whole_number
 
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
@@ -31,34 +31,34 @@ def typed(text: Column, dtype: str) -> Column:
     if dtype == "float":
         return numeric_text(text).try_cast(T.FloatType())
     if dtype in ("int", "bigint"):
-        target = T.IntegerType() if dtype == "int" else T.LongType()
-        return whole_part(text).try_cast(target)
+        return whole_number(text, T.IntegerType() if dtype == "int" else T.LongType())
     raise ValueError(f"unsupported wire type {dtype!r}")
 
 
-def decode_payload(value: Column, spec: FeedSpec) -> Column:
-    """Parse a binary or text JSON value into the feed's all-text struct.
+def finished(df: DataFrame, values: Column, name: str) -> DataFrame:
+    """Add a column whose values are worked out once for each row.
 
-    The value has to be one object and nothing else. Read as the only item of an array, text after
-    the object is an error, unless it closes the array; such a value has to be readable as a field too.
+    The optimizer copies an expression into every column and filter that uses it; it does not look behind a
+    generator, so what comes later reads the finished value. The array always has one item, hence one row each.
     """
-    text, schema = value.cast("string"), wire_schema(spec)
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _STRICT)
-    field = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), T.StructType([T.StructField("value", schema)]), _STRICT)
-    alone = ~F.contains(text, F.lit("]")) | field["value"].isNotNull()
-    return F.when((F.size(items) == 1) & alone, F.get(items, F.lit(0)))
+    return df.select("*", F.explode_outer(F.array(values)).alias(name))
 
 
 def decode_messages(messages: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One typed reading per message, columns named as in the feed's archive.
 
+    The value has to be one JSON object and nothing else. Read as the only item of an array, text after
+    the object is an error, unless it closes the array; such a value has to be readable as a field too.
     ``keep`` lists envelope columns carried in front of the decoded ones.
     """
-    parsed = messages.select(*keep, decode_payload(F.col("value"), spec).alias("_msg"))
-    return parsed.select(
-        *keep,
-        *[typed(F.col("_msg").getField(f.wire), f.dtype).alias(f.column) for f in spec.wire_fields],
-    )
+    schema = wire_schema(spec)
+    texts = messages.select(*keep, F.col("value").cast("string").alias("_text"))
+    items = F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")), T.ArrayType(schema), _STRICT)
+    field = F.from_json(F.concat(F.lit('{"value":'), F.col("_text"), F.lit("}")), T.StructType([T.StructField("value", schema)]), _STRICT)
+    alone = (F.size("_items") == 1) & (~F.contains("_text", F.lit("]")) | field["value"].isNotNull())
+    parsed = finished(finished(texts, items, "_items"), F.when(alone, F.get("_items", F.lit(0))), "_message")
+    columns = F.struct(*[typed(F.col("_message").getField(f.wire), f.dtype).alias(f.column) for f in spec.wire_fields])
+    return finished(parsed, columns, "_reading").select(*keep, "_reading.*")
 
 
 def route_topic(messages: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -17,12 +17,12 @@ def numeric_text(text: Column) -> Column:
     return F.when(trimmed.rlike(_NUMBER), trimmed)
 
 
-def whole_part(text: Column) -> Column:
-    """The integer part of a decimal number as text or decimal, ready for an integer cast.
+def whole_number(text: Column, target: T.DataType) -> Column:
+    """The integer part of a decimal number as an integer type; null if it does not fit.
 
-    Digits after the point are cut off as text, so that no number of nines rounds up.
+    Digits after the point are cut off as text, so that no number of nines rounds up. Plain digits, the
+    usual case, need no pattern; numbers with an exponent or without a first digit go through a decimal.
     """
-    number = numeric_text(text)
-    plain = F.when(number.rlike(_WHOLE), F.regexp_extract(number, _WHOLE, 1)).try_cast(T.DecimalType(38, 0))
-    other = number.try_cast(T.DecimalType(38, 18))
-    return F.coalesce(plain, F.when(other < 0, F.ceil(other)).otherwise(F.floor(other)))
+    cut = F.regexp_extract(F.trim(text), _WHOLE, 1).try_cast(target)
+    other = numeric_text(text).try_cast(T.DecimalType(38, 18)).try_cast(target)
+    return F.coalesce(text.try_cast(target), cut, other)
