@@ -110,17 +110,12 @@ def with_taken(keyed: DataFrame, plan: DataFrame) -> DataFrame:
 def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row for each time a document is taken.
 
-    A source's last document may be cut at a word to meet the budget; documents without words are not taken.
+    A source's last document is taken whole or not at all, whichever is nearer to the target; documents without words are not taken.
     """
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != text]).alias("row"), F.col(text).alias("text"))
     keyed = with_keys(rows, f"row.{doc_id}", "text", f"row.{source}", **options)
-    taken = with_taken(keyed, mixing_plan(keyed)).where("taken > 0")
-    copies = F.ceil(F.col("taken") / F.col("mix_size")).cast("int")
-    left = (F.col("taken") - (F.col("copy") - 1) * F.col("mix_size")).cast("int")
-    pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    # White space before the first word makes a piece of its own.
-    lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    cut = F.array_join(F.slice(pieces, 1, left + lead), "")
-    whole = F.when(left < F.col("mix_size"), cut).otherwise(F.col("text"))
+    once_more = (F.col("mix_key") < F.col("cut")) | ((F.col("mix_key") == F.col("cut")) & (F.col("cut_part") >= 0.5))
+    copies = (F.col("epochs") + F.when(once_more, 1).otherwise(0)).cast("int")
+    taken = with_taken(keyed, mixing_plan(keyed)).where((F.col("mix_size") > 0) & (copies > 0))
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(
-        *[whole.alias(name) if name == text else F.col(f"row.`{name}`") for name in docs.columns])
+        *[F.col("text").alias(name) if name == text else F.col(f"row.`{name}`") for name in docs.columns])

@@ -72,7 +72,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by links between texts that share three quarters of their shingles."""
-    return similarity.similar_groups(_table(spark, tables_dir, "documents"))
+    return similarity.similar_groups(_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

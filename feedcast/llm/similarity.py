@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from feedcast.llm.components import components
 from feedcast.llm.packing import pack, unpack
-from feedcast.llm.shared import broadcast_if_small, stored, text_volume
+from feedcast.llm.shared import broadcast_if_small, row_key, stored, text_volume
 from feedcast.llm.words import SPACED_LOWER, Words, mix, slices, window_hashes
 
 SHINGLE = 5
@@ -98,8 +98,8 @@ def _set_builder(frequent):
                 rare.append(int(len(found) - last.sum()))
                 packed.append(pack(np.diff(np.r_[found[~last], found[last]], prepend=np.uint64(0))))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rare, pa.int32()),
-                 pa.array(packed, pa.binary())], ["doc_id", "n_shingles", "node", "size", "rare", "shingles"])
+                [batch.column("doc_id"), batch.column("row"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rare, pa.int32()),
+                 pa.array(packed, pa.binary())], ["doc_id", "row", "n_shingles", "node", "size", "rare", "shingles"])
 
     return build
 
@@ -296,16 +296,17 @@ def _size_ok(a: str, b: str):
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's number of shingles and the smallest id it is connected with by links.
 
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, a row for each row of ``docs``.
+    Returns ``doc_id``, ``n_shingles`` and ``component_id``, a row for each row of ``docs``; ``row`` tells rows with the same
+    id apart (``row_key``), and ``component`` does so for components with the same smallest id (null for a text without words).
     Texts are compared by their distinct five-word shingles, lower-cased; a text of fewer
     words is one shingle, and a null or blank text links with nothing. Rows without an id link like others but give
     a group no id.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), row_key(doc_id, text).alias("row"), F.col(text).alias("text"))
     ranges = int(max(64, -(-text_volume(docs, text) // RANGE_BYTES)))
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts.select("text")))
-    sets = stored(texts.mapInArrow(_set_builder(frequent), "doc_id long, n_shingles long, node long, size long, rare int, shingles binary"),
+    sets = stored(texts.mapInArrow(_set_builder(frequent), "doc_id long, row long, n_shingles long, node long, size long, rare int, shingles binary"),
                   "shingle-sets")
     filled = sets.where("size > 0").select("node", "size", "rare", "shingles")
     shared = (filled.mapInArrow(_key_sender(ranges), "range int, keys binary, owners binary, nodes binary, sizes binary, settled boolean")
@@ -353,6 +354,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     labels = components(links.union(more))
     members = sets.join(labels, "node", "left").select(
-        "doc_id", "n_shingles", "node", F.when(F.col("size") > 0, F.coalesce("label", "node")).alias("label"))
+        "doc_id", "row", "n_shingles", "node", F.when(F.col("size") > 0, F.coalesce("label", "node")).alias("label"))
     smallest = members.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return members.join(smallest, "label", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return members.join(smallest, "label", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row", F.col("label").alias("component"))

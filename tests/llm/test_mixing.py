@@ -1,8 +1,6 @@
 import random
 from collections import defaultdict
 
-from pyspark.sql import functions as F
-
 from feedcast.llm.mixing import mixed_texts, mixing_plan, with_keys, with_taken
 
 
@@ -46,8 +44,13 @@ def test_targets_are_met_and_runs_agree(spark):
     assert sorted(map(key, with_taken(again, mixing_plan(again)).collect())) == sorted(map(key, got))
     mixed = mixed_texts(docs)
     assert mixed.columns == docs.columns
-    words = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("n")).collect()}
-    assert words == {s: n for s, n in taken.items() if n}
+    texts = {r.text for r in docs.collect()}
+    longest = {s: max(r["mix_size"] for r in got if r["source"] == s) for s in want}
+    words = defaultdict(int)
+    for r in mixed.collect():
+        assert r["text"] in texts  # no text is cut
+        words[r["source"]] += len(r["text"].split())
+    assert all(abs(words[s] - want[s]) <= longest[s] / 2 + 1 for s in want)
 
 
 def test_empty_table(spark):

@@ -41,7 +41,7 @@ def test_matches_brute_force(spark):
     rows += [(5000, None), (5001, ""), (5002, " \n"), (5003, "A b"), (5004, "a  B"), (5005, "a b c"), (None, rows[0][1]),
              (None, "no id at all here"), (3, rows[3][1]), (5006, "x " * 4000), (5007, "x " * 900)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, size int").repartition(4)
-    got = sorted((tuple(r) for r in similar_groups(docs).collect()), key=str)
+    got = sorted((tuple(r) for r in similar_groups(docs).drop("row", "component").collect()), key=str)
     assert got == expected(rows)
 
 
