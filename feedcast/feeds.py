@@ -63,18 +63,26 @@ class FeedSpec:
     task: str  # "classify" or "regress"
     best_mode: str  # "max" (accuracy) or "min" (RMSE)
     wire_fields: tuple[WireField, ...]
-    # Feature preparation, in this order: drop raw columns, add calendar parts,
-    # add derived columns, make columns categorical, then handle nulls.
+    # Feature preparation, in this order: drop raw columns, add calendar parts, make columns
+    # categorical, smooth, add derived columns; null_policy says where incomplete rows go.
     feature_drops: tuple[str, ...] = ()
     calendar_parts: tuple[str, ...] = ("hour", "minute", "day_of_week")
     derived: tuple[tuple[str, Callable[[], Column]], ...] = field(default=(), compare=False, hash=False)
     categorical: tuple[str, ...] = ()
     # "keep": nulls stay in the features (rows are dropped once labelled);
-    # "drop": incomplete rows are dropped (after smoothing, if the feed is smoothed).
+    # "drop": incomplete rows are dropped last; "drop first": before any smoothing.
     null_policy: str = "drop"
     smoothing: bool = False
     # Column whose later value is the training label (default: the measure).
     label_source: str | None = None
+    # For histories with a layout of their own: the column that holds the time as a timestamp instead of epoch
+    # seconds; columns that order readings of one entity and time; columns that go along but are no
+    # features; how far back training looks (None: the whole history); whether rows with an infinite number are dropped.
+    time_column: str | None = None
+    order_columns: tuple[str, ...] = ()
+    carried: tuple[str, ...] = ()
+    lookback_seconds: int | None = LOOKBACK_SECONDS
+    finite_only: bool = False
 
     @property
     def label_column(self) -> str:
@@ -163,6 +171,7 @@ BIKES = FeedSpec(
         """
     ),
     feature_drops=("numbikesavailable", "numdocksavailable", "station_code"),
+    null_policy="drop first",
     categorical=("station_id", "is_installed", "is_renting", "is_returning"),
 )
 

@@ -51,7 +51,7 @@ def default_estimator(task: str, seed: int):
     return RandomForestRegressor(labelCol=LABEL, featuresCol="features", numTrees=20, maxDepth=5, seed=seed)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame) -> DataFrame:
     """Cut the lineage of the training input with a reliable checkpoint.
 
     Fitting makes many passes over the data; a checkpoint in the shared folder
@@ -62,6 +62,24 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def fit(data: DataFrame, task: str, estimator=None, seed: int = DEFAULT_SEED, exclude=(),
+        labels_from: DataFrame | None = None) -> PipelineModel:
+    """Fit the feature encoding and an estimator on all rows of ``data``.
+
+    Class labels are indexed on ``labels_from`` (default: ``data``).
+    """
+    stages, label_indexer = [], None
+    if task == "classify":
+        label_indexer = StringIndexer(inputCol=LABEL, outputCol=INDEXED_LABEL, handleInvalid="keep").fit(
+            data if labels_from is None else labels_from)
+        stages.append(label_indexer)
+    stages += feature_stages(*feature_roles(data, LABEL, exclude))
+    stages.append(estimator if estimator is not None else default_estimator(task, seed))
+    if label_indexer is not None:
+        stages.append(IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=label_indexer.labels))
+    return Pipeline(stages=stages).fit(data)
+
+
 def train(data: DataFrame, task: str, estimator=None, seed: int = DEFAULT_SEED, train_share: float = 0.7,
           exclude=(), feed_name: str = "data", holdout_from: int | None = None) -> TrainedModel:
     """Fit features and an estimator on the training side of a split and
@@ -76,25 +94,14 @@ def train(data: DataFrame, task: str, estimator=None, seed: int = DEFAULT_SEED,
         tagged = hash_split(data, seed, train_share, col="_split")
     else:
         tagged = time_split(data, holdout_from, col="_split")
-    tagged = _materialise(tagged)
+    tagged = materialise(tagged)
     t0 = time.time()
     train_side = tagged.where(F.col("_split") == "train").drop("_split")
     test_side = tagged.where(F.col("_split") == "test").drop("_split")
     if train_side.isEmpty():
         raise EmptyTrainingSet(f"the {feed_name} training set has no rows to train on")
 
-    stages = []
-    label_indexer = None
-    if task == "classify":
-        label_indexer = StringIndexer(inputCol=LABEL, outputCol=INDEXED_LABEL, handleInvalid="keep").fit(
-            tagged.drop("_split"))
-        stages.append(label_indexer)
-    cats, nums = feature_roles(train_side, LABEL, exclude)
-    stages += feature_stages(cats, nums)
-    stages.append(estimator if estimator is not None else default_estimator(task, seed))
-    if label_indexer is not None:
-        stages.append(IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=label_indexer.labels))
-    model = Pipeline(stages=stages).fit(train_side)
+    model = fit(train_side, task, estimator, seed, exclude, labels_from=tagged.drop("_split"))
 
     held_out = model.transform(test_side)
     if task == "classify":
@@ -131,10 +138,14 @@ def train_and_register(spark: SparkSession, spec: FeedSpec, data: DataFrame, mod
     The model goes to ``<model_root>/<prefix>_<finish epoch seconds>``; the
     registry row is appended only after the save succeeded.
     """
-    trained = train(data, spec.task, estimator=estimator, seed=seed, feed_name=spec.name)
+    trained = train(data, spec.task, estimator=estimator, seed=seed, feed_name=spec.name, exclude=spec.carried)
+    return trained, save_and_register(spark, spec, trained.model, trained.learning_time, trained.metric, model_root, registry_path)
+
+
+def save_and_register(spark: SparkSession, spec: FeedSpec, model: PipelineModel, learning_time: float, metric: float | None,
+                      model_root: str, registry_path: str) -> DataFrame:
+    """Save a model as a new version folder and append its run to the registry; return the run."""
     finished = int(time.time())
     path = f"{model_root.rstrip('/')}/{spec.model_prefix}_{finished}"
-    save_model(trained.model, path)
-    row = register_run(spark, registry_path, spec.model_name, spec.target_tag, finished,
-                       trained.learning_time, path, trained.metric)
-    return trained, row
+    save_model(model, path)
+    return register_run(spark, registry_path, spec.model_name, spec.target_tag, finished, learning_time, path, metric)

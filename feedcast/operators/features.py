@@ -3,8 +3,8 @@ scoring and streams.
 
 ``prepare`` maps readings with the archive's columns to the feed's feature
 table: drop raw columns that are not features, add the local calendar parts,
-add derived columns (the current air band), make id-like columns categorical,
-smooth with sliding windows if the feed is smoothed, and drop incomplete rows
+make id-like columns categorical, smooth with sliding windows if the feed is
+smoothed, add derived columns (the current air band), and drop incomplete rows
 unless the feed keeps its nulls until labelling. A new feed needs a new spec,
 not new code.
 """
@@ -35,24 +35,37 @@ def mark_categorical(df: DataFrame, columns) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("string") for c in columns})
 
 
-def prepare(readings: DataFrame, spec: FeedSpec, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
-            lateness: int | None = None) -> DataFrame:
-    """The feed's feature table from its readings (batch or stream).
+def feed_readings(history: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The feed's own columns of a history table, with the time in epoch seconds as ``timestamp``.
 
-    Only the feed's archive columns are used; other columns (partition
-    columns of an archive, message positions) are ignored.
+    Other columns (partition columns of an archive, message positions) are left out.
     """
-    df = drop_columns(readings.select(*spec.columns), spec.feature_drops)
+    if spec.time_column:
+        history = history.withColumn("timestamp", F.unix_seconds(F.col(spec.time_column).cast("timestamp")))
+    df = history.select(*spec.columns, *([spec.time_column] if spec.time_column else []))
+    if spec.finite_only:
+        for name, kind in df.dtypes:
+            if kind in ("float", "double"):
+                df = df.where(F.abs(name) < float("inf"))
+    return df
+
+
+def prepare(readings: DataFrame, spec: FeedSpec, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
+            lateness: int | None = None) -> DataFrame:
+    """The feed's feature table from its readings (batch or stream)."""
+    df = drop_columns(feed_readings(readings, spec), spec.feature_drops)
     df = calendar_features(df).drop("event_time", *[p for p in CALENDAR_PARTS if p not in spec.calendar_parts])
-    for name, make in spec.derived:
-        df = df.withColumn(name, make())
     df = mark_categorical(df, spec.categorical)
+    if spec.null_policy == "drop first":
+        df = drop_incomplete_rows(df)
     if spec.smoothing:
         carry = [c for c in df.columns if c not in (spec.key, spec.measure, "timestamp")]
         smoothed = sliding_average(df, spec.key, spec.measure, "timestamp", carry=carry,
                                    size=size, slide=slide, lateness=lateness)
         df = smoothed.select(spec.key, "window_start", "window_end", spec.measure, "timestamp", *carry,
                              f"first_{spec.measure}")
+    for name, make in spec.derived:
+        df = df.withColumn(name, make())
     if spec.null_policy == "drop":
         df = drop_incomplete_rows(df)
     return df

@@ -8,10 +8,12 @@ rows with a null or NaN anywhere, are dropped.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedcast.feeds import AIR, BIKES, FEEDS, QUEUES, FeedSpec
+from feedcast.feeds import AIR, BIKES, FEEDS, QUEUES, SLIDE_SECONDS, WINDOW_SECONDS, FeedSpec
 from feedcast.operators.cleaning import drop_incomplete_rows
 from feedcast.operators.features import prepare
 from feedcast.operators.positions import lead_by_rows
@@ -27,21 +29,30 @@ def lead_label(df: DataFrame, key: str, value_col: str, n: int, out_col: str = "
 def label_features(features: DataFrame, spec: FeedSpec) -> DataFrame:
     """Attach the look-ahead label ``target`` and drop incomplete rows."""
     if spec.smoothing:
-        order, seconds = F.col("window_start"), F.unix_seconds(F.col("window_start"))
+        order, seconds = ["window_start"], F.unix_seconds(F.col("window_start"))
     else:
-        order, seconds = F.col("timestamp"), F.col("timestamp")
-    labelled = lead_by_rows(features, [spec.key], [order.asc()], seconds, spec.label_column,
+        order, seconds = [spec.time_column or "timestamp", *spec.order_columns], F.col("timestamp")
+    labelled = lead_by_rows(features, [spec.key], [F.col(c).asc() for c in order], seconds, spec.label_column,
                             spec.label_offset, "target")
     return drop_incomplete_rows(labelled)
 
 
 def training_set(feed: str | FeedSpec, readings: DataFrame, now: int | None = None,
-                 cutoff: int | None = None) -> DataFrame:
-    """Recent features of a feed labelled with the value ``label_offset`` rows later."""
+                 cutoff: int | None = None, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS) -> DataFrame:
+    """Recent features of a feed labelled with the value ``label_offset`` rows later.
+
+    ``size`` and ``slide`` are the seconds of the windows of a smoothed feed.
+    """
     spec = feed if isinstance(feed, FeedSpec) else FEEDS.get(feed)
     if spec is None:
         raise ValueError(f"unknown feed {feed!r}")
-    return label_features(prepare(lookback_filter(readings, now, cutoff), spec), spec)
+    recent = readings if spec.lookback_seconds is None else lookback_filter(readings, now, cutoff)
+    return label_features(prepare(recent, spec, size, slide), spec)
+
+
+def smoothed(spec: FeedSpec) -> FeedSpec:
+    """The same feed with its measure smoothed by sliding windows; derived columns come from the window means."""
+    return replace(spec, smoothing=True)
 
 
 def air_training_set(readings: DataFrame, now: int | None = None, cutoff: int | None = None) -> DataFrame:

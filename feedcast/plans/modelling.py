@@ -3,6 +3,7 @@ training and the retraining service pass."""
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -241,40 +242,43 @@ def train_custom_estimator(spark: SparkSession, tables_dir: str, estimator=None,
     return trained.held_out.select("station_id", "timestamp", "target", "prediction")
 
 
-def _retrain(spark, tables_dir, spec: FeedSpec, now, model_root, registry_path, seed) -> DataFrame:
-    data = sets.training_set(spec.name, read_table(spark, tables_dir, spec.table), now)
+def _retrain(spark, tables_dir, spec: FeedSpec, now, model_root, registry_path, seed, fmt="parquet", options=None) -> DataFrame:
+    now = int(time.time()) if now is None else now
+    data = sets.training_set(spec, read_table(spark, tables_dir, spec.table, fmt, options), now)
     _, row = training.train_and_register(spark, spec, data, _model_root(spark, model_root),
                                          working_registry(spark, tables_dir, registry_path), seed=seed)
     return row
 
 
-def retrain_air_model(spark: SparkSession, tables_dir: str, now: int = DEFAULT_AS_OF,
+def retrain_air_model(spark: SparkSession, tables_dir: str, now: int | None = None,
                       model_root: str | None = None, registry_path: str | None = None,
-                      seed: int = training.DEFAULT_SEED) -> DataFrame:
+                      seed: int = training.DEFAULT_SEED, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """One training pass for the air feed; returns the registered run."""
-    return _retrain(spark, tables_dir, AIR, now, model_root, registry_path, seed)
+    return _retrain(spark, tables_dir, AIR, now, model_root, registry_path, seed, fmt, options)
 
 
-def retrain_bike_model(spark: SparkSession, tables_dir: str, now: int = DEFAULT_AS_OF,
+def retrain_bike_model(spark: SparkSession, tables_dir: str, now: int | None = None,
                        model_root: str | None = None, registry_path: str | None = None,
-                       seed: int = training.DEFAULT_SEED) -> DataFrame:
+                       seed: int = training.DEFAULT_SEED, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """One training pass for the bike feed; returns the registered run."""
-    return _retrain(spark, tables_dir, BIKES, now, model_root, registry_path, seed)
+    return _retrain(spark, tables_dir, BIKES, now, model_root, registry_path, seed, fmt, options)
 
 
-def retrain_queue_model(spark: SparkSession, tables_dir: str, now: int = DEFAULT_AS_OF,
+def retrain_queue_model(spark: SparkSession, tables_dir: str, now: int | None = None,
                         model_root: str | None = None, registry_path: str | None = None,
-                        seed: int = training.DEFAULT_SEED) -> DataFrame:
+                        seed: int = training.DEFAULT_SEED, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """One training pass for the queue feed on smoothed windows; returns the registered run."""
-    return _retrain(spark, tables_dir, QUEUES, now, model_root, registry_path, seed)
+    return _retrain(spark, tables_dir, QUEUES, now, model_root, registry_path, seed, fmt, options)
 
 
-def retrain_feeds(spark: SparkSession, tables_dir: str, feeds=tuple(FEEDS), now: int = DEFAULT_AS_OF,
+def retrain_feeds(spark: SparkSession, tables_dir: str, feeds=tuple(FEEDS), now: int | None = None,
                   model_root: str | None = None, registry_path: str | None = None,
-                  seed: int = training.DEFAULT_SEED) -> DataFrame:
+                  seed: int = training.DEFAULT_SEED, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """One pass of the training service: retrain each chosen feed and return the
     registered runs, one per feed.
 
+    Training looks back from ``now`` (epoch seconds; the clock if not given).
+
     Feeds train concurrently (independent Spark jobs share the executors);
     registry appends are serialised. A feed that fails registers nothing and,
     after the other feeds finish, its error is raised.
@@ -283,7 +287,7 @@ def retrain_feeds(spark: SparkSession, tables_dir: str, feeds=tuple(FEEDS), now:
     reg = working_registry(spark, tables_dir, registry_path)
     chosen = [FEEDS[f] for f in feeds]
     with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
-        futures = [pool.submit(_retrain, spark, tables_dir, spec, now, root, reg, seed) for spec in chosen]
+        futures = [pool.submit(_retrain, spark, tables_dir, spec, now, root, reg, seed, fmt, options) for spec in chosen]
         results, errors = [], []
         for spec, fut in zip(chosen, futures):
             try:

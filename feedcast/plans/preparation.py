@@ -142,9 +142,10 @@ DROP_INCOMPLETE_ROWS_SQL = (
 )
 
 
-def air_training_set(spark: SparkSession, tables_dir: str, now: int = DEFAULT_AS_OF) -> DataFrame:
+def air_training_set(spark: SparkSession, tables_dir: str, now: int = DEFAULT_AS_OF,
+                       fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Recent air features labelled with the band four readings later."""
-    return sets.air_training_set(read_table(spark, tables_dir, AIR.table), now)
+    return sets.air_training_set(read_table(spark, tables_dir, AIR.table, fmt, options), now)
 
 
 AIR_TRAINING_SET_SQL = f"""
@@ -154,9 +155,10 @@ SELECT * FROM l WHERE {q.complete(['name', '"timestamp"', *q.AIR_FLOATS, 'hour',
 """
 
 
-def bike_training_set(spark: SparkSession, tables_dir: str, now: int = DEFAULT_AS_OF) -> DataFrame:
+def bike_training_set(spark: SparkSession, tables_dir: str, now: int = DEFAULT_AS_OF,
+                       fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Recent complete bike features labelled with the count 240 readings later."""
-    return sets.bike_training_set(read_table(spark, tables_dir, BIKES.table), now)
+    return sets.bike_training_set(read_table(spark, tables_dir, BIKES.table, fmt, options), now)
 
 
 BIKE_TRAINING_SET_SQL = f"""
@@ -166,9 +168,10 @@ SELECT * FROM l WHERE target IS NOT NULL
 """
 
 
-def queue_training_set(spark: SparkSession, tables_dir: str, now: int = DEFAULT_AS_OF) -> DataFrame:
+def queue_training_set(spark: SparkSession, tables_dir: str, now: int = DEFAULT_AS_OF,
+                       fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Smoothed recent queue windows labelled with the mean 240 windows later."""
-    return sets.queue_training_set(read_table(spark, tables_dir, QUEUES.table), now)
+    return sets.queue_training_set(read_table(spark, tables_dir, QUEUES.table, fmt, options), now)
 
 
 QUEUE_TRAINING_SET_SQL = f"""
@@ -176,3 +179,49 @@ WITH f AS ({q.queue_features(f' WHERE "timestamp" > {CUTOFF}')}),
 l AS (SELECT *, lead(queue_length, 240) OVER (PARTITION BY group_id ORDER BY window_start) AS target FROM f)
 SELECT * FROM l WHERE target IS NOT NULL
 """
+
+
+# Air stations report once an hour, so their windows are longer than those of the minute feeds.
+AIR_WINDOW_SECONDS, AIR_SLIDE_SECONDS = 10_800, 3_600
+
+
+def air_smoothed_training_set(spark: SparkSession, tables_dir: str, now: int = DEFAULT_AS_OF, size: int = AIR_WINDOW_SECONDS,
+                              slide: int = AIR_SLIDE_SECONDS, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Recent air windows, their band taken from the window's mean, labelled with the band four windows later."""
+    readings = read_table(spark, tables_dir, AIR.table, fmt, options)
+    return sets.training_set(sets.smoothed(AIR), readings, now, size=size, slide=slide)
+
+
+AIR_SMOOTHED_TRAINING_SET_SQL = f"""
+WITH r AS (SELECT * FROM air_readings WHERE "timestamp" > {CUTOFF}),
+w AS (SELECT name, CAST(floor("timestamp" / 3600) AS BIGINT) * 3600 - k * 3600 AS ws, pm25, "timestamp" FROM r, range(0, 3) AS o(k)),
+a AS (SELECT name, ws, avg(pm25) AS pm25, min("timestamp") AS first_ts FROM w GROUP BY name, ws),
+e AS (SELECT DISTINCT * EXCLUDE (minute) FROM (SELECT *, {q.calendar()} FROM r)),
+s AS (SELECT a.name, {q.instant('a.ws')} AS window_start, {q.instant('a.ws + 10800')} AS window_end, a.pm25, e."timestamp",
+             {', '.join(f'e.{c}' for c in q.AIR_FLOATS if c != 'pm25')}, e.hour, e.day_of_week, e.pm25 AS first_pm25,
+             {q.band('a.pm25')} AS band
+      FROM a JOIN e ON a.name = e.name AND a.first_ts = e."timestamp"),
+l AS (SELECT *, lead(band, 4) OVER (PARTITION BY name ORDER BY window_start) AS target FROM s)
+SELECT * FROM l WHERE {q.complete(['name', '"timestamp"', *q.AIR_FLOATS, 'first_pm25', 'hour', 'day_of_week', 'band', 'target'],
+                                  [*q.AIR_FLOATS, 'first_pm25'])}
+"""
+
+
+def bike_smoothed_training_set(spark: SparkSession, tables_dir: str, now: int = DEFAULT_AS_OF, fmt: str = "parquet",
+                               options: dict | None = None) -> DataFrame:
+    """Windows over recent complete bike readings, labelled with the mean count 240 windows later."""
+    return sets.training_set(sets.smoothed(BIKES), read_table(spark, tables_dir, BIKES.table, fmt, options), now)
+
+
+BIKE_SMOOTHED_TRAINING_SET_SQL = f"""
+WITH r AS ({q.BIKE_FEATURES.format(where=f' WHERE "timestamp" > {CUTOFF}')}),
+w AS (SELECT station_id, CAST(floor("timestamp" / 60) AS BIGINT) * 60 - k * 60 AS ws, num_bikes_available, "timestamp"
+      FROM r, range(0, 5) AS o(k)),
+a AS (SELECT station_id, ws, avg(num_bikes_available) AS mean, min("timestamp") AS first_ts FROM w GROUP BY station_id, ws),
+s AS (SELECT a.station_id, {q.instant('a.ws')} AS window_start, {q.instant('a.ws + 300')} AS window_end, a.mean AS num_bikes_available,
+             e."timestamp", e.mechanical, e.ebike, e.num_docks_available, e.is_installed, e.is_renting, e.is_returning,
+             e.hour, e.minute, e.day_of_week, e.num_bikes_available AS first_num_bikes_available
+      FROM a JOIN (SELECT DISTINCT * FROM r) e ON a.station_id = e.station_id AND a.first_ts = e."timestamp"),
+l AS (SELECT *, lead(num_bikes_available, 240) OVER (PARTITION BY station_id ORDER BY window_start) AS target FROM s)
+SELECT * FROM l WHERE target IS NOT NULL
+"""
