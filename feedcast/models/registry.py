@@ -94,6 +94,11 @@ def latest_runs(runs: DataFrame) -> DataFrame:
     return latest.select("model_name", F.col("_l.model_path").alias("model_path"), F.col("_l.timestamp").alias("timestamp"))
 
 
+def registered_by(runs: DataFrame, instant: int | None) -> DataFrame:
+    """The runs that had finished by an instant (epoch seconds; None: all)."""
+    return runs if instant is None else runs.where(F.col("timestamp") <= F.lit(int(instant)))
+
+
 def best_model_path(runs: DataFrame, model_name: str) -> str:
     """Path of the best run of one model name; raises :class:`NoUsableRun` if none."""
     rows = best_runs(runs.where(F.col("model_name") == F.lit(model_name))).select("model_path").take(1)

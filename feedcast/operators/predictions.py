@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PREDICTION_COLUMNS = ("prediction", "individual", "source_name", "timestamp", "target_column", "model_path")
+PREDICTION_SCHEMA = "prediction string, individual string, source_name string, timestamp long, target_column string, model_path string"
+# The stored table has a folder for each feed and UTC date of observation, so that reports read only theirs.
+PREDICTION_PARTITIONS = ("source_name", "event_date")
 
 
 def prediction_record(scored: DataFrame, prediction: Column | str, key: str, source_name: str,
