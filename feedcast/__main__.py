@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from feedcast.plans import messages, modelling, onboarding, preparation, reports, validation
+from feedcast.plans import messages, modelling, onboarding, preparation, repair, reports, validation
 from feedcast.streaming import archive, smoothing
 
-MODULES = (preparation, messages, reports, modelling, onboarding, validation, archive, smoothing)
+MODULES = (preparation, messages, reports, modelling, onboarding, validation, repair, archive, smoothing)
 
 
 def jobs() -> dict:

@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, duck
 
 MODULES = ["feedcast.plans.preparation", "feedcast.plans.messages", "feedcast.plans.reports",
-           "feedcast.plans.modelling", "feedcast.streaming.archive", "feedcast.streaming.smoothing"]
+           "feedcast.plans.modelling", "feedcast.plans.repair", "feedcast.streaming.archive", "feedcast.streaming.smoothing"]
 
 
 def _cases():
