@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedcast.session import new_work_dir
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -20,13 +21,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcasting if it has few rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcasting if it has few rows and its texts, binaries and arrays take few bytes.
 
-    Beyond the bound the join is left to Spark, which shuffles both sides; the
-    result is the same.
+    Beyond either bound the join is left to Spark, which shuffles both sides; the result is the same.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    sizes = [F.octet_length(F.col(f"`{name}`")) if kind in ("string", "binary") else 8 * F.size(F.col(f"`{name}`"))
+             for name, kind in df.dtypes if kind in ("string", "binary") or kind.startswith("array")]
+    total = sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(0)).cast("long")
+    found = df.limit(max_rows + 1).agg(F.count("*").alias("rows"), F.sum(total).alias("bytes")).first()
+    return F.broadcast(df) if found["rows"] <= max_rows and (found["bytes"] or 0) <= max_bytes else df
 
 
 def text_volume(docs: DataFrame, text: str) -> int:
