@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -50,17 +51,21 @@ class Encoder:
     A tokenizer that never joins characters across a space or line break
     (``joins_no_words``) is asked once for each word, whose ids are kept. Words of letters
     alone go straight to its model: what the model sees of a letter does not depend on
-    the letters around it, so it is looked up letter by letter.
+    the letters around it, so it is looked up letter by letter. Beyond ``CACHED_WORDS`` only the words at hand are kept,
+    the common ones among them.
     """
 
     def __init__(self, path: str, by_word: bool):
         self.tokenizer, self.by_word = _tokenizer(path), by_word
-        self.known: dict[str, bytes] = {"": b""}
-        self.stems: dict[str, bytes] = {}
+        self.forget()
         if by_word:
             self.seen = {ord(letter): self._seen(letter) for letter in LETTERS}
             self.ends = {end: self._encoded([end])[0] for end in ("", ".", ",")}
 
+    def forget(self) -> None:
+        self.known: dict[str, bytes] = {"": b""}
+        self.stems: dict[str, bytes] = {}
+
     def _seen(self, letter: str) -> str:
         """The letter after normalisation and splitting, as the tokenizer's model gets it."""
         normalized = self.tokenizer.normalizer.normalize_str(letter)
@@ -80,7 +85,7 @@ class Encoder:
             stem = match[1].translate(self.seen)
             ids = stems.get(stem)
             if ids is None:
-                ids = stems[stem] = b"".join([token.id.to_bytes(4, "little") for token in tokenize(stem)])
+                ids = stems[stem] = array("I", [token.id for token in tokenize(stem)]).tobytes()
             self.known[word] = ids + self.ends[match[2]]
         self.known.update(zip(other, self._encoded(other)))
 
@@ -88,17 +93,17 @@ class Encoder:
         if not self.by_word:
             return self._encoded(texts)
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set(itertools.chain.from_iterable(split)).difference(self.known)
+        words = set(itertools.chain.from_iterable(split))
+        new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, self.stems = {"": b""}, {}
-            new = set(itertools.chain.from_iterable(split)) - {""}
+            self.known, self.stems = {word: self.known[word] for word in words - new}, {}
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
 def _encoder_of(path: str, by_word: bool) -> Encoder:
-    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
+    """One encoder per Python worker; reading the tokenizer's file takes longer than many a task."""
     return Encoder(path, by_word)
 
 
@@ -113,15 +118,19 @@ def joins_no_words(path: str) -> bool:
 def _encoder(path: str, end_id: int, by_word: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset, end = _encoder_of(path, by_word), 0, np.array([end_id], "<i4").tobytes()
-        for batch in slices(batches, "text", 1 << 20):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            ids = [found + end for found in encoder(texts)]
-            bounds = np.r_[0, np.cumsum([len(i) // 4 for i in ids])]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("shard"), pa.array(offset + bounds[:-1]),
-                pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4"))),
-            ], ["doc_id", "shard", "offset", "n_tokens", "tokens"])
-            offset += int(bounds[-1])
+        try:
+            for batch in slices(batches, "text", 1 << 20):
+                texts = [text or "" for text in batch.column("text").to_pylist()]
+                ids = [found + end for found in encoder(texts)]
+                bounds = np.r_[0, np.cumsum([len(i) // 4 for i in ids])]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id"), batch.column("shard"), pa.array(offset + bounds[:-1]), pa.array(np.diff(bounds)),
+                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4"))),
+                ], ["doc_id", "shard", "offset", "n_tokens", "tokens"])
+                offset += int(bounds[-1])
+        finally:
+            # The worker lives on and serves other stages.
+            encoder.forget()
 
     return encode
 

@@ -63,7 +63,10 @@ ALPHANUMERIC_LOWER = WordRule(
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds at most ``max_bytes`` of text, or one text."""
+    """Cut Arrow batches so that each holds at most ``max_bytes`` of text, or one text.
+
+    After each batch, memory that Arrow has kept for later goes back to the system: several workers share an executor.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends, begin = np.cumsum(sizes, dtype=np.int64), 0
@@ -72,6 +75,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             end = max(begin + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
