@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterator
 
 _LEADS = ("under", "under the terms of")
-# With a short name, "under" alone is less than the five words that a notice needs.
+# Short names have more words before them, so that the notice says more.
 _GRANTS = ("licensed under", "released under", "distributed under", "published under", "available under", "provided under",
            "offered under", "covered by", "governed by", "subject to", "SPDX-License-Identifier:")
 
@@ -46,6 +46,9 @@ _GNU = (
 _GNU_NAMES = ("the GNU {full}, version {v}|the GNU {full} v{v}|the GNU {full} {v}|the {full}, version {v}|version {v} of the GNU {full}|"
               "the GNU {short}, version {v}|the GNU {short} v{v}|the GNU {short}v{v}|the {short}, version {v}|the {short} v{v}|"
               "the {short}v{v}|{short} version {v}|{short} v{v}|{short}v{v} license|the {short} {v}")
+# Names that need no more than a tag or a heading.
+_TAGS = ("MIT", "ISC", "Zlib", "Unlicense", "0BSD", "BSD", "GPL", "LGPL", "AGPL")
+_TAG_LEADS = ("SPDX-License-Identifier:", "licensed under")
 _CREATIVE_COMMONS = (
     ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
     ("BY-ND", "Attribution-NoDerivs"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
@@ -116,6 +119,10 @@ def _wordings() -> Iterator[tuple[str, str]]:
     found += [(license, license) for license in {license for license, _ in found} if re.search("[0-9]", license)]
     for license, name in found:
         yield from _named(license, name)
+    for license in _TAGS:
+        for lead in _TAG_LEADS:
+            yield license, f"{lead} {license}"
+        yield license, f"^{license} License"
 
 
 NOTICES = tuple(dict.fromkeys(_wordings()))

@@ -5,7 +5,8 @@ length apart, cover a document, so that some window holds all of it. A window an
 the smallest of their shingles, under the band's own order, is the same. What meets is checked exactly: the window
 must contain three quarters of the notice's shingles. Such a window shares at least half of all shingles that it and the notice
 have, so 20 bands miss it with a probability of at most 0.5 ** 20. Notices of fewer than four shingles have to stand whole in a
-window of their own length, which no band misses.
+window of their own length, which no band misses. A notice of three or four words, such as a license tag, is one shingle
+of that length.
 
 Versions of a license differ by a word or two. A window that could as well be another license's notice must
 therefore contain a shingle that only its own notice has.
@@ -14,14 +15,17 @@ therefore contain a shingle that only its own notice has.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcast.llm.license_texts import NOTICES
 
 SHINGLE = 5
+SHORT = (3, 4)
+BEGIN = "^"
 BANDS = 20
 BLOCK = 256
 CONTAINED = 0.75
@@ -40,6 +44,21 @@ def _shingles(text: str) -> Column:
     ).otherwise(F.array().cast("array<bigint>")))
 
 
+def _short_shingles(text: str) -> Column:
+    """Hashes of all sequences of three and four words; the beginning of the text counts as a word."""
+    return _with(F.concat(F.array(F.lit(BEGIN)), F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), F.lit(0))), lambda words: F.concat(*[
+        F.when(F.size(words) >= width, F.transform(F.sequence(F.lit(1), F.size(words) - width + 1), lambda at: F.xxhash64(F.slice(words, at, width))))
+        .otherwise(F.array().cast("array<bigint>")) for width in SHORT]))
+
+
+def _short_notices(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> list[dict]:
+    """The notices of three or four words, each as one shingle."""
+    split = [(license, re.findall(rf"[a-z0-9]+|^\{BEGIN}", notice.lower())) for license, notice in notices]
+    short = [(license, words) for license, words in split if len(words) in SHORT]
+    rows = spark.createDataFrame(short, "license string, words array<string>").select("license", F.xxhash64("words").alias("shingle")).distinct()
+    return [row.asDict() for row in rows.orderBy("license", "shingle").collect()]
+
+
 def _smallest(shingles: Column) -> Column:
     """In each band, the place of a set's first shingle in the band's order, and that shingle."""
     return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: _with(
@@ -75,8 +94,8 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
                   text: str = "text") -> DataFrame:
     """The licenses that each document names: ``doc_id``, ``license`` and ``contained``, the best match's share of its notice.
 
-    A row per row of ``docs`` and license found; one named without its version only if no version of it is. Notices of fewer than five words can't be found; null and
-    short texts have none. Documents are read once and never moved.
+    A row per row of ``docs`` and license found; one named without its version only if no version of it is. A notice that starts with "^" must begin the text. Notices of
+    fewer than three words, that sign included, can't be found; null and empty texts have none. Documents are read once and never moved.
     """
     known = (docs.sparkSession.createDataFrame([*notices], "license string, notice string")
              .select("license", F.array_distinct(_shingles("notice")).alias("shingles"))
@@ -88,6 +107,9 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
                         "bands": [{"band": band["band"], "least": band["least"]} for band in row["bands"]]} for row in known],
                       "array<struct<license string, shingles array<bigint>, telling array<array<bigint>>, anchors array<bigint>, bands array<struct<band int, least bigint>>>>")
     anchors = _constant(sorted({band["shingle"] for row in known for band in row["bands"]}), "array<bigint>")
+    short = _short_notices(docs.sparkSession, notices)
+    short_table = _constant(short, "array<struct<license string, shingle bigint>>")
+    short_anchors = _constant(sorted({one["shingle"] for one in short}), "array<bigint>")
     longest = max((len(row["shingles"]) for row in known), default=0)
 
     def named(block: Column) -> Column:
@@ -104,7 +126,12 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     # A name without a version says nothing new next to one with it.
     exact = lambda all_named: F.filter(all_named, lambda one: ~F.exists(
         all_named, lambda other: F.rlike(other["license"], F.concat(F.lit("^"), one["license"], F.lit("-[0-9]")))))
-    licenses = _with(_shingles(text), lambda found: F.when(F.arrays_overlap(found, anchors), _with(F.flatten(F.transform(
-        F.filter(parts(found), lambda block: F.arrays_overlap(block, anchors)), named)), lambda all_found: _with(best(all_found), exact))))
+    none = F.array().cast("array<struct<license string, contained double>>")
+    notices_in = _with(_shingles(text), lambda found: F.when(F.arrays_overlap(found, anchors), F.flatten(F.transform(
+        F.filter(parts(found), lambda block: F.arrays_overlap(block, anchors)), named))).otherwise(none))
+    tags_in = _with(F.array_intersect(_short_shingles(text), short_anchors), lambda hits: F.when(F.size(hits) > 0, F.transform(
+        F.filter(short_table, lambda one: F.array_contains(hits, one["shingle"])),
+        lambda one: F.struct(one["license"].alias("license"), F.lit(1.0).alias("contained")))).otherwise(none))
+    licenses = _with(F.concat(notices_in, tags_in), lambda all_found: F.when(F.size(all_found) > 0, _with(best(all_found), exact)))
     return (docs.select(F.col(doc_id).alias("doc_id"), F.explode(licenses).alias("found"))
             .select("doc_id", "found.license", "found.contained"))

@@ -8,7 +8,8 @@ that share less than that with all others together are done. Among the rest,
 1. each is compared with the hub it shares most with, and links merge into components;
 2. what still spans several components is laid out in tiles by size. Within a tile,
    hashed bitmaps bound the overlap of each pair from above by bit counts, and only
-   pairs that pass are compared in full, by intersecting their sorted arrays.
+   pairs that pass are compared in full, by intersecting their sorted arrays. A tile's components
+   are joined as links are found, and only the links that joined two leave it.
 
 Equal sets count as one node throughout, so copies cost nothing beyond their own row.
 """
@@ -35,6 +36,9 @@ FREQUENT = 64
 MOST_FREQUENT = 1_000_000
 PAIR_BUFFER = 1 << 20
 COMPARED_BYTES = 8 << 20
+BLOCK_SETS = 1024
+BLOCK_SHINGLES = 1 << 20
+PART_SHINGLES = 4 << 20
 
 
 def _linked(shared: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -169,9 +173,9 @@ def _key_matcher(table: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("key", "node", "size", "early", "sets"), (np.concatenate(x) for x in zip(*found)))))
 
 
-def _bits(size: int) -> int:
-    """Length of the bitmap of a set: a power of two, 4 to 8 bits for each shingle."""
-    return max(64, 1 << int(4 * size - 1).bit_length())
+def _bits(size: int, each: int = 4) -> int:
+    """Length of the bitmap of a set: a power of two, ``each`` bits for each shingle or up to twice as many."""
+    return max(64, 1 << int(each * size - 1).bit_length())
 
 
 def _bitmap(found: np.ndarray, bits: int) -> np.ndarray:
@@ -180,86 +184,105 @@ def _bitmap(found: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(bitmap)
 
 
-def _signer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function: a bitmap of each set."""
-    for batch in batches:
-        signs = [_bitmap(_unpacked(data.as_py()), _bits(size)).tobytes()
-                 for data, size in zip(batch.column("shingles"), batch.column("size").to_numpy())]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(signs, pa.binary())], ["node", "bits"])
+def _folded(sign: np.ndarray, width: int) -> np.ndarray:
+    """A bitmap at a smaller width in bytes: shingles that share a bit there share it here."""
+    return np.bitwise_or.reduce(sign.reshape(-1, width), axis=0)
+
 
+class _Linker:
+    """Joins the components of a bounded number of sets, pair by pair, and keeps one link for each join.
+
+    ``label`` is the component of each set; pairs are positions in the sets.
+    """
 
-def _folded(sign: bytes, width: int) -> np.ndarray:
-    """A bitmap at a smaller width: shingles that share a bit there share it here."""
-    return np.bitwise_or.reduce(np.frombuffer(sign, np.uint8).reshape(-1, width), axis=0)
+    def __init__(self, sets: list[np.ndarray], label: np.ndarray):
+        self.sets, self.label = sets, label
+        self.size = np.array([len(found) for found in sets], np.int64)
+        self.signs = [_bitmap(found, _bits(len(found), 16)) for found in sets]
+        self.width = np.array([len(sign) for sign in self.signs], np.int64)
+        self.links: list[tuple[int, int]] = []
+
+    def _bounded(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs whose bitmaps allow a link: bits without a partner bound the overlap from above."""
+        common = np.minimum(self.width[a], self.width[b])
+        for width in np.unique(common):
+            x, y = a[common == width], b[common == width]
+            used = np.unique(np.r_[x, y])
+            bits = np.stack([_folded(self.signs[i], width) for i in used]).view(np.uint64)
+            step = max(1, COMPARED_BYTES // int(width))
+            for at in range(0, len(x), step):
+                i, j = x[at: at + step], y[at: at + step]
+                one, other = bits[np.searchsorted(used, i)], bits[np.searchsorted(used, j)]
+                most = np.minimum(self.size[i] - np.bitwise_count(one & ~other).sum(axis=1, dtype=np.int64),
+                                  self.size[j] - np.bitwise_count(other & ~one).sum(axis=1, dtype=np.int64))
+                close = _linked(most, self.size[i], self.size[j])
+                yield i[close], j[close]
+
+    def _join(self, one: int, others: np.ndarray) -> None:
+        """Intersect a set's sorted shingles with those of others, and join what links."""
+        label, size, own = self.label, self.size, self.sets[one]
+        step = max(1, COMPARED_BYTES // (8 * len(own)))
+        for at in range(0, len(others), step):
+            open_ones = others[at: at + step]
+            open_ones = open_ones[label[open_ones] != label[one]]
+            if not len(open_ones):
+                continue
+            found = np.concatenate([self.sets[i] for i in open_ones])
+            hits = own[np.minimum(np.searchsorted(own, found), len(own) - 1)] == found
+            shared = np.add.reduceat(hits, np.cumsum(size[open_ones]) - size[open_ones], dtype=np.int64)
+            for other in open_ones[_linked(shared, size[one], size[open_ones])]:
+                if label[other] != label[one]:
+                    self.links.append((one, int(other)))
+                    label[label == label[other]] = label[one]
+
+    def compare(self, a: np.ndarray, b: np.ndarray) -> None:
+        for one, other in self._bounded(a, b):
+            order = np.argsort(one, kind="stable")
+            one, other = one[order], other[order]
+            cuts = np.flatnonzero(np.r_[True, one[1:] != one[:-1], True]) if len(one) else []
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                self._join(int(one[low]), other[low:high])
 
 
-def _compare(tile: pa.Table, block: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a tile's sets, of different components, whose bitmaps allow a link.
+def _cell_pairs(home: np.ndarray, block: np.ndarray, size: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a cell's rows to compare: of different components, close in size, at least one of them at home.
 
-    ``home`` rows are compared with each other and with the guests, the next size band.
+    A cell of two blocks compares across them; each block has a cell of its own for the rest.
     """
-    home = tile.column("home").to_numpy()
-    node, size, label = (tile.column(name).to_numpy() for name in ("node", "size", "label"))
-    signs = tile.column("bits").to_pylist()
-    width = min(map(len, signs))
-    bits = np.stack([_folded(sign, width) for sign in signs]).view(np.uint64)
-    order = np.argsort(~home, kind="stable")
-    node, size, label, bits = node[order], size[order], label[order], bits[order]
-    for low in range(0, int(home.sum()), block):
-        rows = slice(low, min(low + block, int(home.sum())))
-        i, j = np.nonzero((label[rows, None] != label[None, low:]) & (np.arange(low, rows.stop)[:, None] < np.arange(low, len(node)))
-                          & _linked(np.minimum(size[rows, None], size[None, low:]), size[rows, None], size[None, low:]))
-        step = max(1, COMPARED_BYTES // width)
-        for at in range(0, len(i), step):
-            a, b = i[at: at + step] + low, j[at: at + step] + low
-            most = np.minimum(size[a] - np.bitwise_count(bits[a] & ~bits[b]).sum(axis=1, dtype=np.int64),
-                              size[b] - np.bitwise_count(bits[b] & ~bits[a]).sum(axis=1, dtype=np.int64))
-            close = _linked(most, size[a], size[b])
-            yield np.minimum(node[a], node[b])[close], np.maximum(node[a], node[b])[close]
-
-
-def _tile_comparer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function over rows sorted by tile: compares each tile once all its rows are there.
-
-    Pairs that several tiles of a task find are sent on once for each ``PAIR_BUFFER`` pairs found.
-    """
-    held: list[pa.RecordBatch] = []
-    pairs: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def flushed(least: int) -> Iterator[pa.RecordBatch]:
-        if pairs and sum(len(a) for a, _ in pairs) >= least:
-            a, b = (np.concatenate(x) for x in zip(*pairs))
-            order = np.lexsort((b, a))
-            a, b = a[order], b[order]
-            new = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][: len(a)]
-            pairs[:] = [(a[new], b[new])]
-            if not least or new.sum() >= least // 2:
-                yield pa.RecordBatch.from_pydict({"a": a[new], "b": b[new]})
-                pairs.clear()
-
-    def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        tile = table.column("tile").to_numpy()
-        cuts = np.flatnonzero(np.r_[True, tile[1:] != tile[:-1], True])
-        for low, high in zip(cuts[:-1], cuts[1:]):
-            if high - low > 1:
-                for found in _compare(table.slice(low, high - low).combine_chunks()):
-                    pairs.append(found)
-                    yield from flushed(PAIR_BUFFER)
+    place = np.arange(len(home))
+    wanted = home[:, None] & (~home | (place[:, None] < place)) & (label[:, None] != label)
+    wanted &= _linked(np.minimum(size[:, None], size), size[:, None], size)
+    if (block != block[0]).any():
+        wanted &= block[:, None] != block
+    return np.nonzero(wanted)
 
-    for batch in batches:
-        if not len(batch):
-            continue
-        tile = batch.column("tile").to_numpy()
-        cut = int(np.searchsorted(tile != tile[-1], False)) if tile[0] != tile[-1] else 0
-        if held and (cut or held[-1].column("tile")[-1].as_py() != tile[0]):
-            yield from compared(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-            held = []
-        elif cut:
-            yield from compared(pa.Table.from_batches([batch.slice(0, cut)]))
-        held.append(batch.slice(cut))
-    if held:
-        yield from compared(pa.Table.from_batches(held))
-    yield from flushed(0)
+
+def _cell_comparer(cells: pa.Table, sets: pa.Table) -> pa.Table:
+    """Compare the sets within each cell and return the links that joined two components.
+
+    Pairs that several cells hold are compared once for each ``PAIR_BUFFER`` pairs.
+    """
+    nodes = sets.column("node").to_numpy()
+    order = np.argsort(nodes)
+    nodes, packed = nodes[order], sets.column("shingles").to_pylist()
+    cells = cells.sort_by("cell")
+    cell, node, label, home, block = (cells.column(name).to_numpy() for name in ("cell", "node", "label", "home", "block"))
+    at = np.searchsorted(nodes, node)
+    labels = np.zeros(len(nodes), np.int64)
+    labels[at] = label
+    linker = _Linker([np.sort(_unpacked(packed[i])) for i in order], labels)
+    waiting, count = [], 0
+    cuts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1], True])
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        rows = at[low:high]
+        i, j = _cell_pairs(home[low:high], block[low:high], linker.size[rows], linker.label[rows])
+        waiting.append(np.minimum(rows[i], rows[j]) * len(nodes) + np.maximum(rows[i], rows[j]))
+        count += len(i)
+        if count >= PAIR_BUFFER or high == len(cell):
+            linker.compare(*np.divmod(np.unique(np.concatenate(waiting)), len(nodes)))
+            waiting, count = [], 0
+    a, b = np.array(linker.links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": nodes[a], "b": nodes[b]})
 
 
 def _verifier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,6 +308,26 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(both.select("a", "b", "one", "other").mapInArrow(_verifier, "a long, b long"), "links")
 
 
+def _cell_links(tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components of the sets that share a tile, enough of them to join all that link.
+
+    A large tile is cut into blocks, and each pair of blocks is a cell of bounded size. Cells are dealt over parts, and a
+    set travels once to each part that has a cell with it.
+    """
+    block = F.pmod(F.xxhash64("node", "tile"), F.col("blocks"))
+    cells = stored(tiles.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+                   .select(F.xxhash64("tile", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+                           "block", "home", "node", "size", "label"), "cells")
+    parts = int(max(256, -(-(cells.agg(F.sum("size")).first()[0] or 0) // PART_SHINGLES)))
+    cells = cells.drop("size").withColumn("part", F.pmod("cell", F.lit(parts)))
+    wanted = stored(cells.select("part", "node").distinct(), "cell-sets")
+    needed = (sets.join(broadcast_if_small(wanted.select("node").distinct()), "node", "left_semi")
+              .groupBy("node").agg(F.first("shingles").alias("shingles")))
+    found = (cells.groupBy("part").cogroup(wanted.join(needed, "node").groupBy("part"))
+             .applyInArrow(_cell_comparer, "a long, b long"))
+    return stored(found, "cell-links")
+
+
 # The smallest size of a set that can link with one of the given size, in SQL.
 _PARTNER = "((3 * size + 3) div 4)"
 
@@ -344,13 +387,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.struct(F.xxhash64("key", F.col("band") - 1).alias("tile"), F.lit(False).alias("home")))).alias("at"))
         .select("node", "size", "label", "at.tile", "at.home"), "tiles")
     # Most tiles hold a single component, or guests alone: nothing to compare.
-    mixed = left.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("home").alias("home"))
-    mixed = stored(mixed.where((F.col("low") != F.col("high")) & F.col("home")).select("tile"), "mixed-tiles")
-    left = stored(left.join(broadcast_if_small(mixed), "tile", "left_semi"), "open-tiles")
-    signs = (filled.join(broadcast_if_small(stored(left.select("node").distinct(), "tile-nodes")), "node", "left_semi")
-             .mapInArrow(_signer, "node long, bits binary").groupBy("node").agg(F.first("bits").alias("bits")))
-    tiles = left.join(signs, "node").repartition("tile").sortWithinPartitions("tile")
-    more = _links(tiles.mapInArrow(_tile_comparer, "a long, b long").distinct(), filled)
+    mixed = left.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("home").alias("home"),
+                                     F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
+    mixed = stored(mixed.where((F.col("low") != F.col("high")) & F.col("home")).select("tile", "blocks"), "mixed-tiles")
+    more = _cell_links(left.join(broadcast_if_small(mixed), "tile"), filled)
 
     labels = components(links.union(more))
     members = sets.join(labels, "node", "left").select(

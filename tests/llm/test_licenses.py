@@ -57,3 +57,29 @@ def test_usual_licenses_and_their_versions_are_told_apart(spark):
     for row in find_licenses(docs).collect():
         got[row["doc_id"]].add(row["license"])
     assert [(text, got[i]) for i, (text, _) in enumerate(wanted)] == wanted
+
+
+def test_short_tags_and_headings(spark):
+    wanted = [
+        ("# SPDX-License-Identifier: MIT\nimport os", {"MIT"}), ("/* SPDX-License-Identifier: ISC */", {"ISC"}), ("Licensed under MIT.", {"MIT"}),
+        ("MIT License\n\nCopyright (c) 2020", {"MIT"}), ("Available under GPL v3", {"GPL-3.0"}), ("SPDX-License-Identifier: Apache-2.0", {"Apache-2.0"}),
+        ("the talk at MIT was licensed", set()), ("They spoke about the MIT License at length", set()), ("MIT", set()), ("License", set()), ("", set()), (None, set()),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(wanted)], "doc_id long, text string")
+    got = {i: set() for i in range(len(wanted))}
+    for row in find_licenses(docs).collect():
+        got[row["doc_id"]].add(row["license"])
+    assert [(text, got[i]) for i, (text, _) in enumerate(wanted)] == wanted
+    assert find_licenses(docs, (("own", "some notice of six words here"),)).count() == 0
+
+
+def test_matches_a_plain_search(spark):
+    """Whole notices of any length, by a search for their words in a row."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(12)]
+    notices = tuple((f"own{i}", " ".join(rng.choice(words) for _ in range(n))) for i, n in enumerate([3, 3, 4, 4, 5, 6, 7] * 3))
+    texts = [" ".join(rng.choice(words) for _ in range(rng.choice([0, 2, 3, 30, 900]))) for _ in range(60)]
+    texts += [f"{texts[i]} {notice} {texts[-i]}" for i, (_, notice) in enumerate(notices)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {(row["doc_id"], row["license"]) for row in find_licenses(docs, notices).collect()}
+    assert got == {(i, name) for i, text in enumerate(texts) for name, notice in notices if f" {notice} " in f" {' '.join(text.split())} "}

@@ -3,6 +3,7 @@ import re
 
 import pyarrow as pa
 
+from feedcast.llm import similarity
 from feedcast.llm.similarity import _shingles, similar_groups
 
 
@@ -53,3 +54,22 @@ def test_long_text_has_its_exact_number_of_shingles():
     text = " ".join(map(str, range(3_000_000)))
     (count, _), = _shingles(pa.array([text]))
     assert count == 2_999_996
+
+
+def test_large_group_leaves_one_link_for_each_join(spark, monkeypatch):
+    """Copies with two changed words each: most pairs are close, few link, and blocks split their tiles."""
+    monkeypatch.setattr(similarity, "BLOCK_SETS", 16)
+    sent = []
+    found = similarity._cell_links
+    monkeypatch.setattr(similarity, "_cell_links", lambda *tables: sent.append(found(*tables)) or sent[-1])
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(120):
+        copy = list(base)
+        for at in rng.sample(range(60), 2):
+            copy[at] = f"n{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted((tuple(r) for r in got.drop("row", "component").collect()), key=str) == expected(rows)
+    assert 0 < sent[0].distinct().count() < 20 * len(rows)
