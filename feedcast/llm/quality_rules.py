@@ -2,7 +2,8 @@
 
 A language reference holds the shares of character classes and of the language's most
 common words over a whole corpus. A text is kept if its two histograms are close
-(Jensen-Shannon distance) to those of at least one reference.
+(Jensen-Shannon distance) to those of at least one reference. A text's own words and characters are taken
+out of its language's reference first, so that no text vouches for itself.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from feedcast.llm.words import (
 CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol", "other")
 SYMBOLS = b"#*$%&|<>"
 LANGUAGES = 64
+REFERENCE_WORDS = 50
 CELLS = 1 << 22
 
 _LINE = np.ones(256, dtype=bool)
@@ -109,20 +111,37 @@ def _reference_counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 @dataclass
 class Reference:
-    """Shares of the character classes and of the common words (the rest is the last share) of a language."""
+    """Shares of the character classes and of the common words (the rest is the last share) of a language.
+
+    ``n_chars`` and ``n_words`` are what the shares are taken of.
+    """
 
     lang: str
     classes: np.ndarray
     words: list[str]
     shares: np.ndarray
+    n_chars: int
+    n_words: int
+
+    def distances(self, classes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Distances of texts, given their shares, in character classes and in common words."""
+        return np.stack([jensen_shannon(classes, self.classes), jensen_shannon(shares, self.shares)])
+
+    def distances_of_members(self, classes: np.ndarray, shares: np.ndarray, n_chars: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """The same for texts that the reference was counted from, each compared with the rest."""
+        far = []
+        for own, n, all_shares, total in ((classes, n_chars, self.classes, self.n_chars), (shares, n_words, self.shares, self.n_words)):
+            others = np.maximum(0, np.round(all_shares * total - own * n[:, None]))
+            far.append(jensen_shannon(own, others / np.maximum(others.sum(axis=1), 1)[:, None]))
+        return np.stack(far)
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", common: int = 50) -> list[Reference]:
     """References of all the corpus's languages, from all its texts.
 
-    Texts without a language count as one more language. The result has ``common`` words for each language.
+    Texts whose language is null or blank could be anything and are left out. The result has ``common`` words for each language.
     """
-    rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"), F.col(text).alias("text"))
+    rows = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where(F.trim("lang") != "")
     counts = (rows.mapInArrow(_reference_counter, "lang string, is_word boolean, name string, n long")
               .groupBy("lang", "is_word", "name").agg(F.sum("n").alias("n")))
     # Spark applies this limit before it moves rows, so a large vocabulary never meets in one task.
@@ -136,7 +155,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
         if total and classes.sum():
             shares = np.array([*parts[True].values()], float) / total
             references.append(Reference(name, classes / classes.sum(), [*parts[True]],
-                                        np.r_[shares, max(0.0, 1 - shares.sum())]))
+                                        np.r_[shares, max(0.0, 1 - shares.sum())], int(classes.sum()), total))
     return references
 
 
@@ -172,7 +191,9 @@ def _rule_checker(references):
             words = Words(texts, SPACED)
             columns = repetition_counts(words, texts)
             classes = class_counts(words).astype(float)
-            classes /= np.maximum(classes.sum(axis=1, keepdims=True), 1)
+            n_chars = classes.sum(axis=1)
+            classes /= np.maximum(n_chars, 1)[:, None]
+            langs = np.array(batch.column("lang").to_pylist(), object)
             plain = Words(texts, ALPHANUMERIC_LOWER)
             hashes = plain.hashes()
             far = np.ones((2, len(batch)))
@@ -183,10 +204,18 @@ def _rule_checker(references):
                     shares, n_words = _word_shares(plain, hashes, terms, low, high), np.maximum(plain.counts[low:high], 1)
                     for reference, own in block:
                         common = shares[:, np.searchsorted(terms, own)]
-                        pair = np.stack([jensen_shannon(classes[low:high], reference.classes), jensen_shannon(
-                            np.c_[common, np.maximum(0, 1 - common.sum(axis=1))], reference.shares)])
-                        # Chance alone puts a short text at a distance: about bins / (8 n), squared, for n words.
-                        pair[1] = np.sqrt(np.maximum(0, pair[1] ** 2 - len(reference.shares) / 8 / n_words))
+                        common = np.c_[common, np.maximum(0, 1 - common.sum(axis=1))]
+                        pair = reference.distances(classes[low:high], common)
+                        member = np.flatnonzero(langs[low:high] == reference.lang)
+                        left = np.full(high - low, reference.n_words)
+                        if len(member):
+                            left[member] -= plain.counts[low:high][member]
+                            pair[:, member] = reference.distances_of_members(
+                                classes[low:high][member], common[member], n_chars[low:high][member], plain.counts[low:high][member])
+                        # Chance alone puts two samples at a distance: about bins / (8 n), squared, for n words of each.
+                        chance = len(reference.shares) / 8 * (1 / n_words + 1 / np.maximum(left, 1))
+                        pair[1] = np.sqrt(np.maximum(0, pair[1] ** 2 - chance))
+                        pair[:, left < REFERENCE_WORDS] = 1
                         nearer = pair.sum(axis=0) < far[:, low:high].sum(axis=0)
                         far[:, low:high] = np.where(nearer, pair, far[:, low:high])
             columns |= {"class_distance": far[0], "word_distance": far[1]}
@@ -196,7 +225,7 @@ def _rule_checker(references):
     return check
 
 
-def quality_rules(docs: DataFrame, references: list[Reference], doc_id: str = "doc_id", text: str = "text",
+def quality_rules(docs: DataFrame, references: list[Reference], doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                   min_words: int = 50, max_class_distance: float = 0.27, max_word_distance: float = 0.27,
                   min_words_for_distance: int = 50) -> DataFrame:
     """Counts, distances to the nearest language reference and the verdict for each text.
@@ -204,10 +233,11 @@ def quality_rules(docs: DataFrame, references: list[Reference], doc_id: str = "d
     ``base_failed``: fewer than ``min_words`` words, or over half of them in repeated
     three-word windows. ``kept``: not failed, and both distances within their limits; texts
     under ``min_words_for_distance`` words are too short for the distances to count. A null or empty text has no words
-    and fails. Without references only the base rules count.
+    and fails. Without references only the base rules count. ``references`` are those of the same ``docs``; a text whose
+    language has fewer than ``REFERENCE_WORDS`` other words has to resemble another language.
     """
     known = docs.sparkSession.sparkContext.broadcast(references)
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).mapInArrow(
         _rule_checker(known), "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
         "n_repeat_words long, class_distance double, word_distance double")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)

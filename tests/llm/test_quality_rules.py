@@ -47,7 +47,7 @@ def test_counts_match_brute_force_and_noise_is_rejected(spark):
 
 def test_every_language_has_its_whole_reference(spark):
     # 260 made-up languages of 60 words each; the later ones have fewer texts.
-    texts = [(i * 10 + j, " ".join(f"l{i}w{w}" for w in range(60) for _ in range(60 - w)), f"lang-{i}") for i in range(260) for j in range(1 + (i < 200))]
+    texts = [(i * 10 + j, " ".join(f"l{i}w{w}" for w in range(60) for _ in range(60 - w)), f"lang-{i}") for i in range(260) for j in range(2 + (i < 200))]
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
     references = {r.lang: r for r in language_references(docs)}
     assert len(references) == 260
@@ -55,6 +55,33 @@ def test_every_language_has_its_whole_reference(spark):
     assert quality_rules(docs, [*references.values()]).where("word_distance > 0.01").count() == 0
 
 
+def test_no_text_vouches_for_itself(spark):
+    rng = random.Random(2)
+    clean = [(i, prose(rng, 200), "en") for i in range(40)]
+    # Made-up noise: under its own language, without one, and as English.
+    junk = " | ".join(f"{a}a{b}o" for a in "bcdfghjkmnpr" for b in "lmnrstvx")
+    noise = [(100, junk, "xx"), (101, junk, "en"), *((200 + i, junk, lang) for i, lang in enumerate([None, "", " "] * 17))]
+    docs = spark.createDataFrame([*clean, *noise], "doc_id long, text string, lang string")
+    references = language_references(docs)
+    assert [r.lang for r in references] == ["en", "xx"]
+    assert {r["doc_id"] for r in quality_rules(docs, references[:1]).where("kept").collect()} == set(range(40))
+    alone = docs.where("doc_id < 101")
+    assert {r["doc_id"] for r in quality_rules(alone, language_references(alone)).where("kept").collect()} == set(range(40))
+
+
+def test_members_are_compared_with_the_rest_of_their_language(spark):
+    rng = random.Random(3)
+    texts = [(i, prose(rng, 80 + i), "en") for i in range(6)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    whole, = language_references(docs)
+    for row in quality_rules(docs, [whole]).collect():
+        others = " ".join(text for i, text, _ in texts if i != row["doc_id"]).split()
+        own = texts[row["doc_id"]][1].split()
+        share = lambda words: np.array([*(words.count(w) / len(words) for w in whole.words), sum(w not in whole.words for w in words) / len(words)])
+        want = jensen_shannon(share(own)[None], share(others))[0]
+        assert abs(row["word_distance"] - np.sqrt(max(0, want ** 2 - 51 / 8 * (1 / len(own) + 1 / len(others))))) < 1e-6
+
+
 def test_references_do_not_depend_on_partitions(spark):
     # Each text has 400 words of its own nine times and, twice, one that all texts have.
     texts = [(i, " ".join([f"own{i}x{w}" for w in range(400)] * 9 + ["shared"] * 2), "en") for i in range(8)]
