@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from feedcast.llm.components import components
 from feedcast.llm.packing import pack, unpack
 from feedcast.llm.shared import broadcast_if_small, row_key, stored, text_volume
-from feedcast.llm.words import SPACED_LOWER, Words, mix, slices, window_hashes
+from feedcast.llm.words import SLICE_BYTES, SPACED_LOWER, Words, mix, release_memory, slices, window_hashes
 
 SHINGLE = 5
 SHINGLE_BITS = 40
@@ -124,7 +124,7 @@ def _key_sender(ranges: int):
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "shingles", 4 * SLICE_BYTES):
             node, first = np.unique(batch.column("node").to_numpy(), return_index=True)
             size = batch.column("size").to_numpy()[first]
             rare, packed = batch.column("rare").to_numpy()[first], batch.column("shingles")
@@ -153,6 +153,7 @@ def _key_sender(ranges: int):
 
 def _key_matcher(table: pa.Table) -> pa.Table:
     """Over one hash range: the sets of each shingle that more than one set leads with, and how many it has here."""
+    release_memory()
     found = []
     for settled in (True, False):
         rows = table.filter(pc.equal(table.column("settled"), settled)).to_pylist()
@@ -262,6 +263,7 @@ def _cell_comparer(cells: pa.Table, sets: pa.Table) -> pa.Table:
 
     Pairs that several cells hold are compared once for each ``PAIR_BUFFER`` pairs.
     """
+    release_memory()
     nodes = sets.column("node").to_numpy()
     order = np.argsort(nodes)
     nodes, packed = nodes[order], sets.column("shingles").to_pylist()
@@ -308,18 +310,21 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(both.select("a", "b", "one", "other").mapInArrow(_verifier, "a long, b long"), "links")
 
 
-def _cell_links(tiles: DataFrame, sets: DataFrame) -> DataFrame:
+def _cell_links(rows: DataFrame, tiles: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between components of the sets that share a tile, enough of them to join all that link.
 
     A large tile is cut into blocks, and each pair of blocks is a cell of bounded size. Cells are dealt over parts, and a
-    set travels once to each part that has a cell with it.
+    set travels once to each part that has a cell with it. Tiles with the same lowest component mostly hold the
+    same sets, so they share a part, or as many parts as their volume asks for.
     """
-    block = F.pmod(F.xxhash64("node", "tile"), F.col("blocks"))
-    cells = stored(tiles.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-                   .select(F.xxhash64("tile", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-                           "block", "home", "node", "size", "label"), "cells")
-    parts = int(max(256, -(-(cells.agg(F.sum("size")).first()[0] or 0) // PART_SHINGLES)))
-    cells = cells.drop("size").withColumn("part", F.pmod("cell", F.lit(parts)))
+    parts = int(max(256, -(-(tiles.agg(F.sum("volume")).first()[0] or 0) // PART_SHINGLES)))
+    spread = tiles.groupBy("low").agg(F.ceil(F.sum("volume") / PART_SHINGLES).alias("spread"))
+    dealt = stored(tiles.join(spread, "low").select("tile", "low", "blocks", "spread"), "dealt-tiles")
+    cells = (rows.join(broadcast_if_small(dealt), "tile").withColumn("block", F.pmod(F.xxhash64("node", "tile"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumn("cell", F.xxhash64("tile", F.least("block", "other"), F.greatest("block", "other"))))
+    cells = stored(cells.select("cell", "block", "home", "node", "label",
+                                F.pmod(F.xxhash64("low", F.pmod("cell", "spread")), F.lit(parts)).alias("part")), "cells")
     wanted = stored(cells.select("part", "node").distinct(), "cell-sets")
     needed = (sets.join(broadcast_if_small(wanted.select("node").distinct()), "node", "left_semi")
               .groupBy("node").agg(F.first("shingles").alias("shingles")))
@@ -387,10 +392,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.struct(F.xxhash64("key", F.col("band") - 1).alias("tile"), F.lit(False).alias("home")))).alias("at"))
         .select("node", "size", "label", "at.tile", "at.home"), "tiles")
     # Most tiles hold a single component, or guests alone: nothing to compare.
-    mixed = left.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("home").alias("home"),
+    mixed = left.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("home").alias("home"), F.sum("size").alias("volume"),
                                      F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
-    mixed = stored(mixed.where((F.col("low") != F.col("high")) & F.col("home")).select("tile", "blocks"), "mixed-tiles")
-    more = _cell_links(left.join(broadcast_if_small(mixed), "tile"), filled)
+    mixed = stored(mixed.where((F.col("low") != F.col("high")) & F.col("home")).select("tile", "low", "blocks", (F.col("volume") * F.col("blocks")).alias("volume")), "mixed-tiles")
+    more = _cell_links(left, mixed, filled)
 
     labels = components(links.union(more))
     members = sets.join(labels, "node", "left").select(

@@ -7,6 +7,7 @@ a Python object per word. A text that is null or blank has no words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -61,11 +62,19 @@ ALPHANUMERIC_LOWER = WordRule(
 )
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system: several workers share an executor, and idle ones live on through later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds at most ``max_bytes`` of text, or one text.
 
-    After each batch, memory that Arrow has kept for later goes back to the system: several workers share an executor.
+    After each batch, freed memory goes back to the system.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -75,7 +84,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             end = max(begin + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
