@@ -187,13 +187,14 @@ SELECT model_name, model_path, "timestamp" FROM (
 # --- training ------------------------------------------------------------------------------
 
 def working_registry(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> str:
-    """The registry to append to: ``registry_path``; else the folder's
-    ``model_runs`` table when it is a folder of files (appendable), on whatever storage; else a
-    new working copy of that table under the checkpoint folder."""
+    """The registry to append to: ``registry_path``; else the folder ``model_runs``, on whatever storage; else a
+    new working copy of the export ``model_runs.parquet`` under the checkpoint folder.
+
+    An export may be one file or a folder of files. It is often read-only and others read it, so it is never written to."""
     if registry_path is not None:
         return registry_path
     stored = table_path(tables_dir, "model_runs")
-    if is_folder(stored):
+    if not stored.endswith(".parquet") and is_folder(stored):
         return stored
     path = new_work_dir(spark, "model_runs")
     registry.init_registry(_runs(spark, tables_dir), path)

@@ -1,10 +1,12 @@
 import math
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
+from feedcast.feeds import DEFAULT_AS_OF
 from feedcast.models import encoding, registry, training
-from feedcast.plans import modelling
+from feedcast.plans import modelling, onboarding, validation
 from feedcast.session import new_work_dir
 
 
@@ -89,3 +91,43 @@ def test_registry_folder_is_appended_in_place(spark, sf001):
     spark.read.parquet(f"{sf001}/model_runs.parquet").write.parquet(f"{folder}/model_runs")
     assert modelling.working_registry(spark, folder) == f"{folder}/model_runs"
     assert modelling.working_registry(spark, sf001) != f"{sf001}/model_runs.parquet"
+
+
+class _Registering(Exception):
+    """Raised in place of registering a run; holds the registry's path."""
+
+
+# Jobs that register runs, with options that keep them short.
+REGISTERING = {}
+
+
+@pytest.fixture(scope="module")
+def exported(spark, sf0001):
+    """Tables whose registry is an export of several files."""
+    folder = new_work_dir(spark, "test-exported")
+    for name in ("air_readings", "bike_readings", "queue_readings", "events"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{sf0001}/model_runs.parquet").repartition(2).write.parquet(f"{folder}/model_runs.parquet")
+    return folder
+
+
+def test_exported_registry_is_copied_before_a_run_is_registered(spark, exported):
+    runs = spark.read.parquet(f"{exported}/model_runs.parquet").count()
+    for _ in range(2):
+        path = modelling.working_registry(spark, exported)
+        registry.register_run(spark, path, "rf_air", "pm25", 1711929600, 12.5, "/models/air_model_1711929600", 0.8)
+        assert registry.read_registry(spark, path).count() == runs + 1
+    assert spark.read.parquet(f"{exported}/model_runs.parquet").count() == runs
+
+
+@pytest.mark.parametrize("job", REGISTERING)
+def test_jobs_register_no_run_in_an_export(spark, exported, monkeypatch, job):
+    def register(*args, **_):
+        raise _Registering(args[-1])
+
+    monkeypatch.setattr(training, "train_and_register", register)
+    monkeypatch.setattr(training, "save_and_register", register)
+    run, options = REGISTERING[job]
+    with pytest.raises(_Registering) as registering:
+        run(spark, exported, **options)
+    assert not str(registering.value).startswith(exported)
