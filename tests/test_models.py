@@ -98,7 +98,9 @@ class _Registering(Exception):
 
 
 # Jobs that register runs, with options that keep them short.
-REGISTERING = {}
+REGISTERING = {
+    "onboard_feed": (onboarding.onboard_feed, {}),
+}
 
 
 @pytest.fixture(scope="module")
