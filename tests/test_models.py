@@ -100,6 +100,7 @@ class _Registering(Exception):
 # Jobs that register runs, with options that keep them short.
 REGISTERING = {
     "onboard_feed": (onboarding.onboard_feed, {}),
+    "retrain_air_model": (modelling.retrain_air_model, {"now": DEFAULT_AS_OF}),
 }
 
 
