@@ -101,6 +101,7 @@ class _Registering(Exception):
 REGISTERING = {
     "onboard_feed": (onboarding.onboard_feed, {}),
     "retrain_air_model": (modelling.retrain_air_model, {"now": DEFAULT_AS_OF}),
+    "retrain_bike_model": (modelling.retrain_bike_model, {"now": DEFAULT_AS_OF}),
 }
 
 
