@@ -102,6 +102,7 @@ REGISTERING = {
     "onboard_feed": (onboarding.onboard_feed, {}),
     "retrain_air_model": (modelling.retrain_air_model, {"now": DEFAULT_AS_OF}),
     "retrain_bike_model": (modelling.retrain_bike_model, {"now": DEFAULT_AS_OF}),
+    "retrain_feeds": (modelling.retrain_feeds, {"now": DEFAULT_AS_OF}),
 }
 
 
