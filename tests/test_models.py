@@ -103,6 +103,7 @@ REGISTERING = {
     "retrain_air_model": (modelling.retrain_air_model, {"now": DEFAULT_AS_OF}),
     "retrain_bike_model": (modelling.retrain_bike_model, {"now": DEFAULT_AS_OF}),
     "retrain_feeds": (modelling.retrain_feeds, {"now": DEFAULT_AS_OF}),
+    "retrain_queue_model": (modelling.retrain_queue_model, {"now": DEFAULT_AS_OF}),
 }
 
 
