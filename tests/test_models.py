@@ -104,6 +104,8 @@ REGISTERING = {
     "retrain_bike_model": (modelling.retrain_bike_model, {"now": DEFAULT_AS_OF}),
     "retrain_feeds": (modelling.retrain_feeds, {"now": DEFAULT_AS_OF}),
     "retrain_queue_model": (modelling.retrain_queue_model, {"now": DEFAULT_AS_OF}),
+    "select_models": (validation.select_models, {"feeds": ("air",), "candidates": lambda task, seed: {"tree": DecisionTreeClassifier(
+        labelCol=training.INDEXED_LABEL, maxDepth=1)}}),
 }
 
 
