@@ -106,6 +106,7 @@ REGISTERING = {
     "retrain_queue_model": (modelling.retrain_queue_model, {"now": DEFAULT_AS_OF}),
     "select_models": (validation.select_models, {"feeds": ("air",), "candidates": lambda task, seed: {"tree": DecisionTreeClassifier(
         labelCol=training.INDEXED_LABEL, maxDepth=1)}}),
+    "train_band_classifier": (modelling.train_band_classifier, {}),
 }
 
 
