@@ -107,6 +107,7 @@ REGISTERING = {
     "select_models": (validation.select_models, {"feeds": ("air",), "candidates": lambda task, seed: {"tree": DecisionTreeClassifier(
         labelCol=training.INDEXED_LABEL, maxDepth=1)}}),
     "train_band_classifier": (modelling.train_band_classifier, {}),
+    "train_custom_estimator": (modelling.train_custom_estimator, {}),
 }
 
 
