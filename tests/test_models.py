@@ -108,6 +108,7 @@ REGISTERING = {
         labelCol=training.INDEXED_LABEL, maxDepth=1)}}),
     "train_band_classifier": (modelling.train_band_classifier, {}),
     "train_custom_estimator": (modelling.train_custom_estimator, {}),
+    "train_level_regressor": (modelling.train_level_regressor, {}),
 }
 
 
