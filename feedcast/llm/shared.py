@@ -9,6 +9,8 @@ from feedcast.session import new_work_dir
 
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 << 20
+# A writer holds a row group in memory until it is full, and an executor runs several.
+ROW_GROUP_BYTES = 32 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -17,7 +19,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Cuts the lineage: a lost executor costs a re-read, not a recomputation.
     """
     path = f"{new_work_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", str(ROW_GROUP_BYTES)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

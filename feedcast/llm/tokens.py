@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedcast.llm.shared import text_volume
-from feedcast.llm.words import slices
+from feedcast.llm.words import release_memory, slices
 
 SHARD_BYTES = 64 << 20
-CACHED_WORDS = 800_000
+CACHED_WORDS = 200_000
 LETTERS = "".join(chr(c) for c in range(0x100) if chr(c).isalpha() and chr(c) not in "ªµº")
 _PLAIN_WORD = re.compile(f"([{LETTERS}]+)([.,]?)").fullmatch
 
@@ -131,6 +131,7 @@ def _encoder(path: str, end_id: int, by_word: bool):
         finally:
             # The worker lives on and serves other stages.
             encoder.forget()
+            release_memory()
 
     return encode
 
@@ -167,7 +168,9 @@ def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         lists = batch.column("tokens")
-        data, bounds = lists.flatten().to_numpy().astype("<u4"), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+        data, bounds = lists.flatten().to_numpy().astype("<i4", copy=False), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
         sums = [zlib.crc32(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), pa.array(sums, pa.int64())],
                                          ["doc_id", "start", "n_tokens", "ids_crc32"])
+        del batch, lists, data
+        release_memory()

@@ -3,7 +3,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from feedcast.llm.tokens import joins_no_words, read_tokens, write_tokens
+from feedcast.llm.tokens import Encoder, joins_no_words, read_tokens, write_tokens
 from feedcast.session import new_work_dir
 
 
@@ -29,3 +29,14 @@ def test_empty_table(spark):
     write_tokens(spark.createDataFrame([], "doc_id long, text string"), folder,
                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
     assert read_tokens(spark, folder).count() == 0
+
+
+def test_encoder_keeps_a_bounded_number_of_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, most = Encoder(path, by_word=True), 0
+    for begin in range(0, 300_000, 20_000):
+        # Made-up words, none of them twice.
+        text = " ".join(f"w{n}" for n in range(begin, begin + 20_000))
+        assert encoder([text]) == encoder._encoded([text])
+        most = max(most, len(encoder.known))
+    assert most <= 200_000
