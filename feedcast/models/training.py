@@ -14,15 +14,14 @@ import time
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcast.feeds import FeedSpec
 from feedcast.models import evaluation
 from feedcast.models.encoding import feature_roles, feature_stages
+from feedcast.models.forest import Forest
 from feedcast.models.registry import register_run
 from feedcast.models.split import hash_split, time_split
 from feedcast.session import checkpoint_root
@@ -47,8 +46,8 @@ class TrainedModel:
 
 def default_estimator(task: str, seed: int):
     if task == "classify":
-        return RandomForestClassifier(labelCol=INDEXED_LABEL, featuresCol="features", numTrees=10, seed=seed)
-    return RandomForestRegressor(labelCol=LABEL, featuresCol="features", numTrees=20, maxDepth=5, seed=seed)
+        return Forest(INDEXED_LABEL, classes=True, trees=10, seed=seed)
+    return Forest(LABEL, classes=False, trees=20, depth=5, seed=seed)
 
 
 def materialise(df: DataFrame) -> DataFrame:
