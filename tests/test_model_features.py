@@ -139,3 +139,10 @@ def test_entity_counts_add_up_to_feed_counts(spark, sf001):
     per_feed = reports.compute_feed_stats(spark, sf001)
     joined = per_feed.join(per_entity, ["module", "timestamp0"], "full_outer").collect()
     assert joined and all(r.number_of_records == r.n for r in joined)
+
+
+def test_longer_vectors_are_dealt_to_more_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(modelling, "FEATURES_PER_TASK", 2_000)
+    vectors = modelling.assemble_features(spark, sf0001).select(F.spark_partition_id().alias("task"), F.size("features").alias("numbers"))
+    written = [r[1] for r in vectors.groupBy("task").agg(F.sum("numbers")).collect()]
+    assert len(written) > spark.sparkContext.defaultParallelism and max(written) < 2 * 2_000
