@@ -191,23 +191,26 @@ class Forest(Estimator):
                     zip(bounds.values(), _columns(indices, values, numbers).T))]
                 indicators = np.where((values != 0) & ~np.isin(indices, numbers), indices, -1)
                 of = np.column_stack([np.tile(numbers, (len(batch), 1)), indicators])
-                cells = np.column_stack([*bins, first + indicators])
+                # Numbered anew among the cells of the batch, which are few enough to count them without sorting for each tree.
+                used, cells = np.unique(np.column_stack([*bins, first + indicators]), return_inverse=True)
+                cells = cells.reshape(of.shape)
                 for t, at in enumerate(_walk(feature, threshold, indices, values)):
                     seen = np.ones(len(batch)) if every[t] else _times_seen(keys, t)
                     row = np.flatnonzero(seen)
                     if open_nodes is None:
-                        key = np.zeros(len(row), int)
+                        place = np.zeros(len(row), int)
                     elif t in allowed:
                         drawn, column = np.nonzero(allowed[t][np.maximum(at[row, None] - level, -1), of[row]])
                         row = row[drawn]
-                        key = at[row] * (first + width) + cells[row, column]
+                        place = (at[row] - level) * len(used) + cells[row, column]
                     else:
                         continue
-                    found, place = np.unique(key, return_inverse=True)
                     weight = seen[row].astype(float)
-                    sums = [np.bincount(place, weight * labels[row, k], len(found)) for k in range(outputs)]
-                    yield pd.DataFrame(dict(zip(names, [t * nodes + found // (first + width), found % (first + width),
-                                                        np.bincount(place, weight, len(found)), *sums])))
+                    count = np.bincount(place, weight)
+                    found = np.flatnonzero(count)
+                    sums = [np.bincount(place, weight * labels[row, k])[found] for k in range(outputs)]
+                    node, cell = (found, found) if open_nodes is None else (level + found // len(used), used[found % len(used)])
+                    yield pd.DataFrame(dict(zip(names, [t * nodes + node, cell, count[found], *sums])))
 
         parts = rows.select("indices", "values", "label", "key").mapInPandas(
             added, ", ".join(f"{name} {'long' if name in ('node', 'cell') else 'double'}" for name in names))
