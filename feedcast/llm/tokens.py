@@ -9,7 +9,6 @@ the tokens of a few texts without the rest.
 
 from __future__ import annotations
 
-import itertools
 import re
 from array import array
 from collections.abc import Iterator
@@ -17,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +25,12 @@ from feedcast.llm.words import release_memory, slices
 
 SHARD_BYTES = 64 << 20
 CACHED_WORDS = 200_000
+CACHED_STEMS = 400_000
 LETTERS = "".join(chr(c) for c in range(0x100) if chr(c).isalpha() and chr(c) not in "ªµº")
-_PLAIN_WORD = re.compile(f"([{LETTERS}]+)([.,]?)").fullmatch
+# Marks that are no part of contractions or control tokens.
+MARKS = '!"#$%&()*+,-./:;=?@[\\]^_`{}~'
+_PLAIN_WORD = re.compile(f"([{re.escape(MARKS)}]*)([{LETTERS}]+)([{re.escape(MARKS)}]*)").fullmatch
+_MARKED_WORD = r"(\pL)([" + re.escape(MARKS) + r"]+)( |$)"
 
 FILE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",
@@ -50,9 +54,9 @@ class Encoder:
 
     A tokenizer that never joins characters across a space or line break
     (``joins_no_words``) is asked once for each word, whose ids are kept. Words of letters
-    alone go straight to its model: what the model sees of a letter does not depend on
+    alone, or with marks around them, go straight to its model: what the model sees of a letter does not depend on
     the letters around it, so it is looked up letter by letter. Beyond ``CACHED_WORDS`` only the words at hand are kept,
-    the common ones among them.
+    the common ones among them. Stems, which words share whatever their case and the marks around them, are kept longer.
     """
 
     def __init__(self, path: str, by_word: bool):
@@ -60,11 +64,10 @@ class Encoder:
         self.forget()
         if by_word:
             self.seen = {ord(letter): self._seen(letter) for letter in LETTERS}
-            self.ends = {end: self._encoded([end])[0] for end in ("", ".", ",")}
 
     def forget(self) -> None:
         self.known: dict[str, bytes] = {"": b""}
-        self.stems: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}  # and runs of marks
 
     def _seen(self, letter: str) -> str:
         """The letter after normalisation and splitting, as the tokenizer's model gets it."""
@@ -75,30 +78,51 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, "<i4").tobytes() for encoding in found]
 
-    def _learn(self, words: set[str]) -> None:
+    def _marks(self, run: str) -> bytes:
+        if run not in self.stems:
+            self.stems[run] = self._encoded([run])[0]
+        return self.stems[run]
+
+    def _learn(self, words: list[str]) -> None:
         other, stems, tokenize = [], self.stems, self.tokenizer.model.tokenize
+        if len(stems) + len(words) > CACHED_STEMS:
+            stems.clear()
         for word in words:
             match = _PLAIN_WORD(word)
             if match is None:
                 other.append(word)
                 continue
-            stem = match[1].translate(self.seen)
+            before, stem, after = match.groups()
+            stem = stem.translate(self.seen)
             ids = stems.get(stem)
             if ids is None:
                 ids = stems[stem] = array("I", [token.id for token in tokenize(stem)]).tobytes()
-            self.known[word] = ids + self.ends[match[2]]
+            if before:
+                ids = self._marks(before) + ids
+            self.known[word] = ids + self._marks(after) if after else ids
         self.known.update(zip(other, self._encoded(other)))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._encoded(texts)
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set(itertools.chain.from_iterable(split))
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, self.stems = {word: self.known[word] for word in words - new}, {}
+        lines = pc.replace_substring(pa.array(texts, pa.string()), "\n", " ")
+        # Marks after a word become a word of their own, which leaves fewer different words.
+        split = pc.split_pattern(pc.replace_substring_regex(lines, _MARKED_WORD, r"\1 \2\3"), " ")
+        places = split.flatten().dictionary_encode()
+        words, known = places.dictionary.to_numpy(zero_copy_only=False).tolist(), self.known
+        new = [word for word in words if word not in known]
+        if len(known) + len(new) > CACHED_WORDS:
+            known = self.known = {word: known[word] for word in words if word in known}
         self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        found = [known[word] for word in words]
+        # The ids of all different words, one after the other, are dealt out to the places where the words stand.
+        ids, sizes = np.frombuffer(b"".join(found), "<i4"), np.fromiter(map(len, found), int, len(found)) // 4
+        places = places.indices.to_numpy()
+        ends = np.r_[0, np.cumsum(sizes[places])]
+        shift = (np.cumsum(sizes) - sizes)[places] - ends[:-1]
+        data = ids[np.arange(ends[-1]) + np.repeat(shift, sizes[places])].tobytes()
+        bounds = 4 * ends[np.r_[0, np.cumsum(split.value_lengths().to_numpy())]]
+        return [data[begin:end] for begin, end in zip(bounds[:-1], bounds[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -108,18 +132,20 @@ def _encoder_of(path: str, by_word: bool) -> Encoder:
 
 
 def joins_no_words(path: str) -> bool:
-    """Whether the tokenizer drops white space before it looks for tokens."""
+    """Whether the tokenizer drops white space before it looks for tokens, and takes letters and marks apart."""
     tokenizer = _tokenizer(path)
     one = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     return all(one(a + gap + b) == one(a) + one(b) for gap in (" ", "\n", " \n ") for a, b in
-               (("the", "of"), ("it", "'s"), ("a.", ".b"), ("9", "9"), ("e", "́"), ("<|", "|>"), ("", "a"), ("a", "")))
+               (("the", "of"), ("it", "'s"), ("a.", ".b"), ("9", "9"), ("e", "́"), ("<|", "|>"), ("", "a"), ("a", ""))) and all(
+        one(f"{mark}the{mark}") == one(mark) + one("the") + one(mark) for mark in MARKS) and not any(
+        mark in token.content for token in tokenizer.get_added_tokens_decoder().values() for mark in MARKS)
 
 
 def _encoder(path: str, end_id: int, by_word: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset, end = _encoder_of(path, by_word), 0, np.array([end_id], "<i4").tobytes()
         try:
-            for batch in slices(batches, "text", 1 << 20):
+            for batch in slices(batches, "text", 2 << 20):
                 texts = [text or "" for text in batch.column("text").to_pylist()]
                 ids = [found + end for found in encoder(texts)]
                 bounds = np.r_[0, np.cumsum([len(i) // 4 for i in ids])]

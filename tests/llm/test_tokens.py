@@ -40,3 +40,11 @@ def test_encoder_keeps_a_bounded_number_of_words():
         assert encoder([text]) == encoder._encoded([text])
         most = max(most, len(encoder.known))
     assert most <= 200_000
+
+
+def test_marks_leave_no_more_words_to_learn():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = Encoder(path, by_word=True)
+    texts = ["Stone, stone. (stone) stone!? stone\n", "a.'s b.. c, d. e", "«stone».", "stone's, 3.14, ...stone... é.\u0301 x=\u0338 .", ""]
+    assert encoder(texts) == encoder._encoded(texts)
+    assert "stone" in encoder.known and not {"stone.", "stone!?", "Stone,"} & set(encoder.known)
